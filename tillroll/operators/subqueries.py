@@ -24,8 +24,9 @@ def above_average_rows(df: DataFrame, column: str = "sales") -> DataFrame:
 def group_max_rows(df: DataFrame, key: str = "customer_id", column: str = "sales") -> DataFrame:
     """Rows whose value equals the maximum of their group; ties all stay.
 
-    Null values, and groups whose values are all null, give nothing.
+    Null values, groups whose values are all null, and rows with a null key
+    (which equals no other key, as in a correlated subquery) give nothing.
     """
     maxima = df.groupBy(col_of(key).alias("_key")).agg(F.max(col_of(column)).alias("_max"))
-    condition = col_of(key).eqNullSafe(F.col("_key")) & (col_of(column) == F.col("_max"))
+    condition = (col_of(key) == F.col("_key")) & (col_of(column) == F.col("_max"))
     return df.join(maxima, condition, "left_semi")

@@ -1,22 +1,46 @@
-"""Named tables in the session catalog and SQL over named frames."""
+"""Named tables in the session catalog and SQL over named frames.
+
+A replaced table is written to a new folder (``<root>/<name>/v-<id>``) and
+the catalog entry is pointed at it.  Nothing is overwritten in place, so a
+job may rebuild a table from its own current contents, a failed write leaves
+the old table intact, and files left behind by an earlier session whose
+catalog entry is gone never block the write.  Older version folders stay
+until the owner removes them.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
-    """Store a frame as a named table, replacing any table of that name; return the table."""
-    df.write.mode("overwrite").format(fmt).saveAsTable(name)
-    return df.sparkSession.table(name)
+def _new_location(spark: SparkSession, name: str, root: str | None) -> str:
+    base = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    return f"{base}/{name}/v-{uuid.uuid4().hex}"
+
+
+def replace_table(df: DataFrame, name: str, fmt: str = "parquet", root: str | None = None) -> DataFrame:
+    """Store a frame as a named table, replacing any table of that name; return the table.
+
+    The rows are written to a new version folder under ``root`` (the
+    session's warehouse folder by default); only then is the catalog entry
+    replaced by one pointing at that folder.
+    """
+    spark = df.sparkSession
+    location = _new_location(spark, name, root)
+    df.write.format(fmt).save(location)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{location}'")
+    return spark.table(name)
 
 
-def create_table_as(spark: SparkSession, name: str, query: str, fmt: str = "parquet") -> DataFrame:
+def create_table_as(spark: SparkSession, name: str, query: str, fmt: str = "parquet", root: str | None = None) -> DataFrame:
     """Drop a table if present and rebuild it from a SQL query; return the table."""
+    location = _new_location(spark, name, root)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING {fmt} AS {query}")
+    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{location}' AS {query}")
     return spark.table(name)
 
 
