@@ -5,13 +5,12 @@ prices last, then the smallest raw city) and sums surviving prices per store.
 Streaming, a later copy of an order can replace the survivor chosen earlier,
 so the job works with corrections:
 
-1. Each micro-batch is grouped by order ID with ``applyInPandasWithState``.
-   The state of an order is its current survivor.  When a batch brings a
-   better record, the job emits a retraction of the old survivor's store and
-   price and an addition for the new one; a record that does not win emits
-   nothing.  The group's rows arrive as an iterator of Arrow batches and are
-   folded one batch at a time, so an order with very many copies does not
-   have to fit in memory.
+1. Records are grouped by order ID and fed to a stateful processor
+   (``transformWithState``).  The state of an order is its current
+   survivor.  When a batch brings a better record, the processor emits a
+   retraction of the old survivor's store and price and an addition for the
+   new one; a record that does not win emits nothing.  Rows are folded one at
+   a time, so an order with very many copies never has to fit in memory.
 2. ``foreachBatch`` sums the corrections per store (at most one row per
    store and batch) and writes them under ``batch_id=<n>``, replacing that
    folder if the batch is replayed after a failure.  Replays therefore never
@@ -20,45 +19,38 @@ so the job works with corrections:
    also written after each batch to ``latest/``.
 
 Prices are summed as exact decimals, so the totals do not depend on arrival
-order or batch sizes.  Order state lives in the state store of the
-checkpoint; use the RocksDB state store provider for large order counts.
+order or batch sizes.  Order state lives in the RocksDB state store of the
+checkpoint, which keeps large state on local disk and checkpoints it
+incrementally.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tillroll.functions.hashing import hash_bucket
 
 STORES = 10
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-_CORRECTION_SCHEMA = T.StructType(
-    [
-        T.StructField("store_id", T.StringType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("orders", T.LongType()),
-    ]
-)
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("has_price", T.BooleanType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("city", T.StringType()),
-        T.StructField("store_id", T.StringType()),
-    ]
-)
-_TOTALS_SCHEMA = "store_id string, revenue decimal(38,6), orders bigint"
-
-
-def _better(candidate: tuple, current: tuple | None) -> bool:
-    """True when candidate (has_price, price, city, store) beats the current survivor."""
+CORRECTION_SCHEMA = "store_id string, price double, orders bigint"
+SURVIVOR_SCHEMA = "has_price boolean, price double, city string, store_id string"
+_CORRECTIONS_ON_DISK = "store_id string, revenue decimal(38,6), orders bigint, batch_id bigint"
+
+# The processor runs in Python workers.  Pickling this module by value ships
+# it with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _beats(candidate: tuple, current: tuple | None) -> bool:
+    """True when candidate (has_price, price, city, store) is preferred to current."""
     if current is None:
         return True
     c_has, c_price, c_city, _ = candidate
@@ -67,50 +59,38 @@ def _better(candidate: tuple, current: tuple | None) -> bool:
         return c_has
     if c_has and c_price != s_price:
         return c_price > s_price
-    return (c_city or "") < (s_city or "")
+    return c_city < s_city
 
 
-def _best_in_chunk(pdf: pd.DataFrame) -> tuple | None:
-    """The preferred record of one Arrow batch of an order's rows."""
-    if pdf.empty:
-        return None
-    ranked = pdf.assign(has_price=pdf["price"].notna()).sort_values(
-        ["has_price", "price", "city"], ascending=[False, False, True], na_position="last"
-    )
-    top = ranked.iloc[0]
-    price = float(top["price"]) if top["has_price"] else None
-    return (bool(top["has_price"]), price, top["city"], top["store_id"])
-
-
-def _update_order(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold an order's new records into its survivor and emit store corrections."""
-    current = tuple(state.get) if state.exists else None
-    best = current
-    for pdf in chunks:
-        candidate = _best_in_chunk(pdf)
-        if candidate is not None and _better(candidate, best):
-            best = candidate
-    if best is None or best == current:
-        return
-    rows = []
-    if current is not None:
-        rows.append((current[3], -(current[1] or 0.0), -1))
-    rows.append((best[3], best[1] or 0.0, 1))
-    state.update(best)
-    yield pd.DataFrame(rows, columns=["store_id", "price", "orders"])
+class OrderSurvivor(StatefulProcessor):
+    """Keeps each order's surviving record and emits store corrections when it changes."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.survivor = handle.getValueState("survivor", SURVIVOR_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        current = tuple(self.survivor.get()) if self.survivor.exists() else None
+        best = current
+        for row in rows:
+            candidate = (row.price is not None, row.price, row.city, row.store_id)
+            if _beats(candidate, best):
+                best = candidate
+        if best is None or best == current:
+            return
+        self.survivor.update(best)
+        if current is not None:
+            yield Row(store_id=current[3], price=-(current[1] or 0.0), orders=-1)
+        yield Row(store_id=best[3], price=best[1] or 0.0, orders=1)
+
+    def close(self) -> None:
+        pass
 
 
 def store_corrections(records: DataFrame, stores: int = STORES) -> DataFrame:
     """Per-order survivor changes of a stream of transaction records, as store corrections."""
-    keyed = records.select(
-        "order_id", "price", "city", hash_bucket("city", stores, "STORE_").alias("store_id")
-    )
-    return keyed.groupBy("order_id").applyInPandasWithState(
-        _update_order,
-        outputStructType=_CORRECTION_SCHEMA,
-        stateStructType=_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    keyed = records.select("order_id", "price", "city", hash_bucket("city", stores, "STORE_").alias("store_id"))
+    return keyed.groupBy("order_id").transformWithState(
+        OrderSurvivor(), outputStructType=CORRECTION_SCHEMA, outputMode="Append", timeMode="None"
     )
 
 
@@ -121,9 +101,7 @@ def _publish(output: str):
             F.sum("orders").cast("bigint").alias("orders"),
         )
         per_store.write.mode("overwrite").parquet(f"{output}/corrections/batch_id={batch_id}")
-        spark = corrections.sparkSession
-        totals = store_totals(spark, output)
-        totals.write.mode("overwrite").parquet(f"{output}/latest")
+        store_totals(corrections.sparkSession, output).write.mode("overwrite").parquet(f"{output}/latest")
 
     return write_batch
 
@@ -135,7 +113,14 @@ def start_store_revenue(
     available_now: bool = True,
     interval: str = "10 seconds",
 ) -> StreamingQuery:
-    """Start the streaming store revenue job over a stream of transaction records."""
+    """Start the streaming store revenue job over a stream of transaction records.
+
+    The session's state store provider is switched to RocksDB, which the
+    stateful processor requires; the choice is recorded in the checkpoint.
+    """
+    spark = records.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     writer = (
         store_corrections(records)
         .writeStream.foreachBatch(_publish(output))
@@ -148,7 +133,7 @@ def start_store_revenue(
 
 def store_totals(spark: SparkSession, output: str) -> DataFrame:
     """Current revenue and order count per store from all committed corrections."""
-    corrections = spark.read.schema(_TOTALS_SCHEMA + ", batch_id bigint").parquet(f"{output}/corrections")
+    corrections = spark.read.schema(_CORRECTIONS_ON_DISK).parquet(f"{output}/corrections")
     return (
         corrections.groupBy("store_id")
         .agg(
