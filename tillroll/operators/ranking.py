@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import col_of
+from tillroll.session import materialize
 
 DEFAULT_BUCKETS = 32
 QUANTILE_ACCURACY = 1000
@@ -56,8 +57,11 @@ def rank_descending(df: DataFrame, value: str, rank_col: str = "rank", buckets:
     """Add ``rank_col``: 1 + the number of rows with a strictly larger value.
 
     Ties share a rank and leave gaps (SQL ``RANK``); rows with a null value
-    come after all others and share one rank.
+    come after all others and share one rank.  The input (typically grouped
+    totals) is read four times, so it is written once to the checkpoint
+    folder first rather than recomputed from the raw scan each time.
     """
+    df = materialize(df)
     distinct_values = df.groupBy(col_of(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
     bounds = _bucket_bounds(distinct_values, "_v", buckets)
     bucketed = distinct_values.withColumn("_b", _descending_bucket(F.col("_v"), bounds, buckets))
@@ -92,28 +96,30 @@ def number_within_groups(
     """Number rows 1..n inside each group by ``value`` descending (nulls last), then ``tiebreak``.
 
     Null group keys form one group.  Rows equal in value and tie-break take
-    consecutive numbers in either order.
+    consecutive numbers in either order.  The window and the join back of the
+    offsets use the same keys, so the numbered rows are shuffled only once.
     """
     bounds = _bucket_bounds(df, value, buckets)
     g = col_of(group)
-    with_bucket = df.withColumn("_b", _descending_bucket(col_of(value), bounds, buckets))
+    # (group text or empty, group is null) stands for the group with plain equality.
+    keys = {"_g": F.coalesce(g.cast("string"), F.lit("")), "_gnull": g.isNull(),
+            "_b": _descending_bucket(col_of(value), bounds, buckets)}
+    with_bucket = df.withColumns(keys)
+    part = ["_g", "_gnull", "_b"]
 
     order = [col_of(value).desc_nulls_last(), col_of(tiebreak).asc_nulls_last()]
-    local = with_bucket.withColumn("_local", F.row_number().over(Window.partitionBy(g, F.col("_b")).orderBy(*order)))
+    local = with_bucket.withColumn("_local", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
 
     # Per group at most buckets + 1 rows: this window never sees a hot group's lines.
-    earlier = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_g", "_gnull").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        with_bucket.groupBy(g.alias("_g"), F.col("_b"))
+        with_bucket.groupBy(*part)
         .agg(F.count(F.lit(1)).alias("_size"))
         .withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
-        .select(F.col("_g"), F.col("_b").alias("_ob"), "_offset")
+        .drop("_size")
     )
-    condition = g.eqNullSafe(F.col("_g")) & (F.col("_b") == F.col("_ob"))
-    numbered = local.join(offsets, condition, "inner").withColumn(
-        number_col, (F.col("_offset") + F.col("_local")).cast("int")
-    )
-    return numbered.drop("_g", "_b", "_ob", "_offset", "_local")
+    numbered = local.join(offsets, part, "inner").withColumn(number_col, (F.col("_offset") + F.col("_local")).cast("int"))
+    return numbered.drop(*part, "_offset", "_local")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "tillroll", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -52,6 +52,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a frame once to the shared checkpoint folder and read it from there.
+
+    Used where a plan would otherwise recompute the same aggregation several
+    times.  The checkpoint lives on shared storage, so losing an executor
+    does not lose it, and the returned frame has no lineage back to the scan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint root (not yet created)."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
