@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import parse_mixed_dates, parse_month_day_year
+from tillroll.functions.dates import parse_mixed_dates, parse_month_day_year, strip_white_space
+from tillroll.functions.text import capitalize_words
 from tillroll.operators import aggregates as agg
 from tillroll.operators import enrich, profiling, ranking, selection, subqueries
+from tillroll.plans.sql_snippets import capitalize_words as capitalize_words_sql
 from tillroll.plans.sql_snippets import dec, exact_sum, month_day_year, uniform
 from tillroll.sources.tables import read_table
 
@@ -470,3 +472,86 @@ SELECT * FROM order_lines
 UNION ALL
 SELECT * FROM (SELECT * FROM order_lines ORDER BY {uniform('row_id', 42)}, row_id LIMIT 15)
 """
+
+
+# --- operations reports --------------------------------------------------------------
+
+def shipping_delay_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from order to shipment per ship mode.
+
+    Both dates are read in either M/d/yyyy or yyyy-MM-dd form.  Per ship
+    mode: ``lines`` with both dates readable, the mean days rounded half up
+    to two decimals, the fewest and most days, ``ship_before_order`` (lines
+    whose ship date precedes the order date, a data error) and
+    ``unreadable_dates`` (lines where either date cannot be read).
+    """
+    lines = order_lines(spark, base_dir)
+    days = F.datediff(parse_mixed_dates("ship_date"), parse_mixed_dates("order_date"))
+    return (
+        lines.withColumn("_days", days)
+        .groupBy("ship_mode")
+        .agg(
+            F.count("_days").alias("lines"),
+            F.round(F.avg(F.col("_days").cast("decimal(20,0)")), 2).cast("double").alias("avg_days"),
+            F.min("_days").alias("min_days"),
+            F.max("_days").alias("max_days"),
+            F.count_if(F.col("_days") < 0).alias("ship_before_order"),
+            F.count_if(F.col("_days").isNull()).alias("unreadable_dates"),
+        )
+        .orderBy("ship_mode")
+    )
+
+
+_MIXED_DATE = """COALESCE(
+  CASE WHEN regexp_matches(trim({c}), '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$')
+       THEN CAST(try_strptime(trim({c}), '%m/%d/%Y') AS DATE) END,
+  CASE WHEN regexp_matches(trim({c}), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+       THEN CAST(try_strptime(trim({c}), '%Y-%m-%d') AS DATE) END)"""
+
+SHIPPING_DELAY_REPORT_SQL = f"""
+SELECT ship_mode, COUNT(d) AS lines,
+       CAST(ROUND(CAST(SUM(d) AS DECIMAL(38,6)) / COUNT(d), 2) AS DOUBLE) AS avg_days,
+       MIN(d) AS min_days, MAX(d) AS max_days,
+       COUNT(*) FILTER (WHERE d < 0) AS ship_before_order,
+       COUNT(*) FILTER (WHERE d IS NULL) AS unreadable_dates
+FROM (SELECT ship_mode,
+             CAST(date_diff('day', {_MIXED_DATE.format(c='order_date')}, {_MIXED_DATE.format(c='ship_date')}) AS INTEGER) AS d
+      FROM order_lines)
+GROUP BY ship_mode ORDER BY ship_mode
+"""
+
+
+def segment_region_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales, profit and distinct orders per segment and region, with subtotals.
+
+    Regions are trimmed and capitalised first, so ``west`` and ``West `` are
+    one region.  ``level`` is ``region`` for a segment and region row,
+    ``segment`` for a segment subtotal and ``total`` for the grand total
+    (a grouping-sets aggregation, one pass over the lines).
+    """
+    lines = order_lines(spark, base_dir).withColumn("region", capitalize_words(strip_white_space("region")))
+    level = (
+        F.when(F.grouping_id() == 0, F.lit("region")).when(F.grouping_id() == 1, F.lit("segment")).otherwise(F.lit("total"))
+    )
+    return (
+        lines.rollup("segment", "region")
+        .agg(
+            agg.exact_sum("sales").alias("total_sales"),
+            agg.exact_sum("profit").alias("total_profit"),
+            F.countDistinct("order_id").alias("orders"),
+            level.alias("level"),
+        )
+        .select("level", "segment", "region", "total_sales", "total_profit", "orders")
+        .orderBy(F.col("segment").asc_nulls_last(), F.col("region").asc_nulls_last())
+    )
+
+
+SEGMENT_REGION_SALES_SQL = f"""
+SELECT CASE GROUPING(segment, region) WHEN 0 THEN 'region' WHEN 1 THEN 'segment' ELSE 'total' END AS level,
+       segment, region, {exact_sum('sales')} AS total_sales, {exact_sum('profit')} AS total_profit,
+       COUNT(DISTINCT order_id) AS orders
+FROM (SELECT * REPLACE ({capitalize_words_sql("regexp_replace(region, '^\\s+|\\s+$', '', 'g')")} AS region)
+      FROM order_lines)
+GROUP BY ROLLUP (segment, region)
+ORDER BY segment NULLS LAST, region NULLS LAST
+"""
