@@ -22,17 +22,24 @@ from tillroll.functions.money import parse_currency
 from tillroll.functions.text import capitalize_words
 
 
-def mean_fills(df: DataFrame, columns: Sequence[str] | None = None) -> dict[str, Column]:
+def column_means(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row with column ``m<i>``: the mean of ``columns[i]`` over non-null, non-NaN values."""
+    return df.agg(*[F.avg(nan_to_null(col_of(c).cast("double"))).alias(f"m{i}") for i, c in enumerate(columns)])
+
+
+def mean_fills(df: DataFrame, columns: Sequence[str] | None = None, means: DataFrame | None = None) -> dict[str, Column]:
     """Fill expressions that replace null and NaN with the column's mean.
 
     The mean is over non-null, non-NaN values of all rows; results are
-    doubles.  A column with no values stays null.
+    doubles.  A column with no values stays null.  ``means`` may be a
+    precomputed :func:`column_means` row (for example a checkpointed one
+    shared by several outputs).
     """
     if columns is None:
         columns = [f.name for f in df.schema.fields if is_numeric(f.dataType)]
     if not columns:
         return {}
-    stats = df.agg(*[F.avg(nan_to_null(col_of(c).cast("double"))).alias(f"m{i}") for i, c in enumerate(columns)])
+    stats = means if means is not None else column_means(df, columns)
     return {
         c: F.coalesce(nan_to_null(col_of(c).cast("double")), stats.select(f"m{i}").scalar())
         for i, c in enumerate(columns)
@@ -62,14 +69,17 @@ def most_frequent_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return modes.agg(*[F.max(F.when(F.col("k") == i, F.col("best.v"))).alias(f"m{i}") for i in range(len(columns))])
 
 
-def mode_fills(df: DataFrame, columns: Sequence[str] | None = None) -> dict[str, Column]:
-    """Fill expressions that replace null text with the column's most frequent value."""
+def mode_fills(df: DataFrame, columns: Sequence[str] | None = None, modes: DataFrame | None = None) -> dict[str, Column]:
+    """Fill expressions that replace null text with the column's most frequent value.
+
+    ``modes`` may be a precomputed :func:`most_frequent_values` row.
+    """
     if columns is None:
         columns = [f.name for f in df.schema.fields if is_text(f.dataType)]
     if not columns:
         return {}
-    modes = most_frequent_values(df, columns)
-    return {c: F.coalesce(col_of(c), modes.select(f"m{i}").scalar()) for i, c in enumerate(columns)}
+    stats = modes if modes is not None else most_frequent_values(df, columns)
+    return {c: F.coalesce(col_of(c), stats.select(f"m{i}").scalar()) for i, c in enumerate(columns)}
 
 
 def impute_mode(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
