@@ -75,6 +75,28 @@ def store_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_revenue_from(shop_transactions(spark, base_dir))
 
 
+# Reference SQL for the store jobs.  DuckDB has no Murmur3 hash equal to
+# Spark's, so these read the city-to-store mapping from a view named
+# store_buckets (the output of the store_buckets job).
+STORE_REVENUE_SQL = """
+WITH survivors AS (
+  SELECT order_id, price, city,
+         ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY price DESC NULLS LAST, city ASC) AS rn
+  FROM shop_transactions
+)
+SELECT b.store_id, CAST(ROUND(SUM(COALESCE(CAST(s.price AS DECIMAL(30,6)), 0)), 2) AS DOUBLE) AS total_revenue,
+       COUNT(s.order_id) AS order_count
+FROM survivors s JOIN store_buckets b ON s.city = b.city
+WHERE s.rn = 1 GROUP BY b.store_id ORDER BY total_revenue DESC
+"""
+
+PREPARE_TRANSACTIONS_SQL = f"""
+SELECT d.* REPLACE ({capitalize_words('d.city')} AS city, {capitalize_words('d.region')} AS region),
+       {iso_date('d.order_date')} AS transaction_date, b.store_id
+FROM (SELECT DISTINCT * FROM shop_transactions) d JOIN store_buckets b ON d.city = b.city
+"""
+
+
 def store_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct raw city and the store its hash assigns it to."""
     cities = shop_transactions(spark, base_dir).select("city").distinct()
