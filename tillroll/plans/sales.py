@@ -555,3 +555,87 @@ FROM (SELECT * REPLACE ({capitalize_words_sql("regexp_replace(region, '^\\s+|\\s
 GROUP BY ROLLUP (segment, region)
 ORDER BY segment NULLS LAST, region NULLS LAST
 """
+
+
+def repeat_customer_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order year: customers, customers with more than one distinct order, and their share.
+
+    The year comes from the order date read in M/d/yyyy or yyyy-MM-dd form;
+    lines whose date cannot be read form the null year.  Customers are
+    counted by ID.  Two aggregations: orders per (year, customer), combined
+    map-side, then customers per year.
+    """
+    lines = order_lines(spark, base_dir)
+    per_customer = lines.groupBy(
+        F.year(parse_mixed_dates("order_date")).alias("order_year"), "customer_id"
+    ).agg(F.countDistinct("order_id").alias("orders"))
+    return (
+        per_customer.groupBy("order_year")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count_if(F.col("orders") > 1).alias("repeat_customers"),
+        )
+        .withColumn(
+            "repeat_share",
+            F.round(F.col("repeat_customers").cast("decimal(20,0)") / F.col("customers"), 4).cast("double"),
+        )
+        .orderBy(F.col("order_year").asc_nulls_first())
+    )
+
+
+REPEAT_CUSTOMER_RATE_SQL = f"""
+SELECT order_year, COUNT(*) AS customers, COUNT(*) FILTER (WHERE orders > 1) AS repeat_customers,
+       CAST(ROUND(CAST(COUNT(*) FILTER (WHERE orders > 1) AS DECIMAL(20,0)) / COUNT(*), 4) AS DOUBLE) AS repeat_share
+FROM (SELECT CAST(year({_MIXED_DATE.format(c='order_date')}) AS INTEGER) AS order_year, customer_id,
+             COUNT(DISTINCT order_id) AS orders
+      FROM order_lines GROUP BY 1, 2)
+GROUP BY order_year ORDER BY order_year NULLS FIRST
+"""
+
+def discount_profit_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, sales, profit and margin per discount band and category.
+
+    Bands: no discount, up to 20%, over 20% up to 40%, over 40%.  The margin
+    is total profit over total sales, rounded half up to four decimals
+    (null when sales are null or zero).  Loss lines are lines with negative
+    profit.
+    """
+    lines = order_lines(spark, base_dir)
+    discount = F.col("discount")
+    band = (
+        F.when(discount.isNull(), F.lit(None))
+        .when(discount <= 0, F.lit("none"))
+        .when(discount <= 0.2, F.lit("up to 20%"))
+        .when(discount <= 0.4, F.lit("20% to 40%"))
+        .otherwise(F.lit("over 40%"))
+    )
+    totals = lines.groupBy(band.alias("discount_band"), "category").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(agg.money("sales")).alias("_sales"),
+        F.sum(agg.money("profit")).alias("_profit"),
+        F.count_if(F.col("profit") < 0).alias("loss_lines"),
+    )
+    margin = F.when(F.col("_sales") != 0, F.round(F.col("_profit") / F.col("_sales"), 4))
+    return totals.select(
+        "discount_band",
+        "category",
+        "lines",
+        F.col("_sales").cast("double").alias("total_sales"),
+        F.col("_profit").cast("double").alias("total_profit"),
+        margin.cast("double").alias("margin"),
+        "loss_lines",
+    ).orderBy("discount_band", "category")
+
+
+DISCOUNT_PROFIT_REPORT_SQL = f"""
+SELECT discount_band, category, COUNT(*) AS lines,
+       CAST(SUM({dec('sales')}) AS DOUBLE) AS total_sales, CAST(SUM({dec('profit')}) AS DOUBLE) AS total_profit,
+       CAST(CASE WHEN SUM({dec('sales')}) <> 0
+                 THEN ROUND(CAST(SUM({dec('profit')}) AS DECIMAL(38,10)) / SUM({dec('sales')}), 4) END AS DOUBLE) AS margin,
+       COUNT(*) FILTER (WHERE profit < 0) AS loss_lines
+FROM (SELECT *, CASE WHEN discount IS NULL THEN NULL WHEN discount <= 0 THEN 'none'
+                     WHEN discount <= 0.2 THEN 'up to 20%' WHEN discount <= 0.4 THEN '20% to 40%'
+                     ELSE 'over 40%' END AS discount_band
+      FROM order_lines)
+GROUP BY discount_band, category ORDER BY discount_band, category
+"""
