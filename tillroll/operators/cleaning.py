@@ -1,8 +1,9 @@
 """Cleaning operators: imputation, parsing, deduplication, fills and case.
 
-Imputation statistics are computed by one aggregation and applied through
-scalar subqueries, so the whole operator stays one lazy plan; Catalyst merges
-the per-column subqueries into a single one.  Deduplication by key is an
+Imputation statistics are computed by one aggregation per operator and
+brought back as a single row (one value per column, so its size does not
+grow with the data), then applied as literals; every column's fill uses the
+same row, so the statistics are computed once.  Deduplication by key is an
 aggregation (``min`` of a struct), which Spark combines map-side before the
 shuffle, so a key that holds a large share of the rows does not land in one
 task.
@@ -32,16 +33,15 @@ def mean_fills(df: DataFrame, columns: Sequence[str] | None = None, means: DataF
 
     The mean is over non-null, non-NaN values of all rows; results are
     doubles.  A column with no values stays null.  ``means`` may be a
-    precomputed :func:`column_means` row (for example a checkpointed one
-    shared by several outputs).
+    precomputed :func:`column_means` frame.
     """
     if columns is None:
         columns = [f.name for f in df.schema.fields if is_numeric(f.dataType)]
     if not columns:
         return {}
-    stats = means if means is not None else column_means(df, columns)
+    stats = (means if means is not None else column_means(df, columns)).first()
     return {
-        c: F.coalesce(nan_to_null(col_of(c).cast("double")), stats.select(f"m{i}").scalar())
+        c: F.coalesce(nan_to_null(col_of(c).cast("double")), F.lit(stats[f"m{i}"]).cast("double"))
         for i, c in enumerate(columns)
     }
 
@@ -72,14 +72,14 @@ def most_frequent_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def mode_fills(df: DataFrame, columns: Sequence[str] | None = None, modes: DataFrame | None = None) -> dict[str, Column]:
     """Fill expressions that replace null text with the column's most frequent value.
 
-    ``modes`` may be a precomputed :func:`most_frequent_values` row.
+    ``modes`` may be a precomputed :func:`most_frequent_values` frame.
     """
     if columns is None:
         columns = [f.name for f in df.schema.fields if is_text(f.dataType)]
     if not columns:
         return {}
-    stats = modes if modes is not None else most_frequent_values(df, columns)
-    return {c: F.coalesce(col_of(c), stats.select(f"m{i}").scalar()) for i, c in enumerate(columns)}
+    stats = (modes if modes is not None else most_frequent_values(df, columns)).first()
+    return {c: F.coalesce(col_of(c), F.lit(stats[f"m{i}"]).cast("string")) for i, c in enumerate(columns)}
 
 
 def impute_mode(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -34,11 +34,16 @@ QUANTILE_ACCURACY = 1000
 
 
 def _bucket_bounds(values: DataFrame, column: str, buckets: int) -> Column:
-    """A scalar subquery giving ``buckets - 1`` approximate quantiles of a column."""
+    """``buckets - 1`` approximate quantiles of a column, as a literal array.
+
+    The quantiles are one row of at most ``buckets - 1`` numbers, so bringing
+    them to the driver does not grow with the data; every use then shares
+    one computation.
+    """
     probs = [i / buckets for i in range(1, buckets)]
-    return values.agg(
-        F.percentile_approx(F.col(column).cast("double"), probs, QUANTILE_ACCURACY).alias("bounds")
-    ).scalar()
+    row = values.agg(F.percentile_approx(F.col(column).cast("double"), probs, QUANTILE_ACCURACY)).first()
+    bounds = [b for b in (row[0] or []) if b is not None]
+    return F.array(*[F.lit(float(b)) for b in bounds]).cast("array<double>")
 
 
 def _descending_bucket(value: Column, bounds: Column, buckets: int) -> Column:

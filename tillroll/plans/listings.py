@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import parse_currency
 from tillroll.operators import cleaning, profiling, selection
-from tillroll.session import materialize, scratch_dir
+from tillroll.session import scratch_dir
 from tillroll.sources.csv import csv_sink, typed_scan
 from tillroll.sources.tables import read_table
 
@@ -144,10 +144,9 @@ def clean_listings(listings: DataFrame) -> CleanListings:
     """
     numeric = [c for c in NUMERIC_COLUMNS if c in listings.columns]
     text = [f.name for f in listings.schema.fields if f.dataType.simpleString() == "string"]
-    # The statistics feed both the cleaned rows and the report: compute them once.
-    means = materialize(cleaning.column_means(listings, numeric))
-    modes = materialize(cleaning.most_frequent_values(listings, text))
-    fills = {**cleaning.mean_fills(listings, numeric, means), **cleaning.mode_fills(listings, text, modes)}
+    # The fills carry the statistics as literals, so the cleaned rows and the
+    # report share one computation of them.
+    fills = {**cleaning.mean_fills(listings, numeric), **cleaning.mode_fills(listings, text)}
     imputed = listings.withColumns(fills)
     parsed = cleaning.parse_price_column(imputed, "final_price")
     distinct = cleaning.dedup_rows(parsed)
