@@ -114,3 +114,40 @@ def test_capitalize_words_matches_python_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(capitalize_words("t")).collect()]
     assert got == [_python_capitalize(t) for t in texts]
+
+
+def _python_mixed_date(text):
+    import datetime as dt
+
+    if text is None:
+        return None
+    text = text.strip()
+    for pattern, fmt in ((r"\d{1,2}/\d{1,2}/\d{4}", "%m/%d/%Y"), (r"\d{4}-\d{2}-\d{2}", "%Y-%m-%d")):
+        if re.fullmatch(pattern, text, flags=re.ASCII):
+            try:
+                return dt.datetime.strptime(text, fmt).date()
+            except ValueError:
+                return None
+    return None
+
+
+DATE_TEXT = st.lists(
+    st.one_of(
+        st.none(),
+        st.from_regex(r" ?[0-9]{1,3}/[0-9]{1,2}/[0-9]{4} ?", fullmatch=True),
+        st.from_regex(r"[0-9]{4}-[0-9]{1,2}-[0-9]{2}", fullmatch=True),
+        st.text(alphabet="0123456789/- x", max_size=11),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+@SETTINGS
+@given(DATE_TEXT)
+def test_parse_mixed_dates_matches_python_rule(spark, texts):
+    from tillroll.functions import parse_mixed_dates
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_mixed_dates("t")).collect()]
+    assert got == [_python_mixed_date(t) for t in texts]
