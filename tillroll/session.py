@@ -35,21 +35,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from ``spark.checkpoint.dir`` (or a folder already set on the
-    context).  A local-mode session without one gets a new temporary folder;
-    any other session must name shared storage, so a missing setting is an
-    error rather than a silent machine-local fallback.
+    context) and made the context's checkpoint folder if it is not yet.  A
+    local-mode session without one gets a new temporary folder; any other
+    session must name shared storage, so a missing setting is an error
+    rather than a silent machine-local fallback.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
-    root = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        if not (context.master or "").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
+        root = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
