@@ -55,3 +55,16 @@ def test_top_k_and_tail(spark):
     assert [r.row_id for r in ranking.tail_rows(df, "row_id", 5).collect()] == [45, 46, 47, 48, 49]
     top = ranking.top_k(df, [F.col("v").desc(), F.col("row_id").asc()], 3).collect()
     assert [r.row_id for r in top] == [6, 13, 20]
+
+
+def test_hot_group_with_one_value_is_split(spark):
+    rows = [("hot", 5.0, i) for i in range(300)] + [("hot", None, 1000 + i) for i in range(20)]
+    rows += [(f"g{i % 7}", float(i % 3), 2000 + i) for i in range(80)] + [(None, 1.0, 5000), (None, 1.0, 5000)]
+    df = spark.createDataFrame(rows, "g string, v double, row_id int")
+    got = ranking.number_within_groups(df, "g", "v", "row_id", "n", buckets=8)
+    window = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), F.col("row_id").asc())
+    want = df.withColumn("n", F.row_number().over(window))
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    row_window = [line for line in plan.splitlines() if "row_number()" in line][0]
+    assert "_tb" in row_window and "_vk" in row_window

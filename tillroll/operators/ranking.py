@@ -9,10 +9,11 @@ here avoid both:
   buckets at approximate quantiles, ranks inside each bucket and adds the
   number of rows in all buckets of larger values.  The bucket sizes form a
   table of at most ``buckets + 1`` rows.
-* :func:`number_within_groups` splits each group by the same kind of value
-  buckets, numbers rows inside (group, bucket) and adds the size of the
-  group's earlier buckets, so a group holding a large share of the rows is
-  spread over many tasks.
+* :func:`number_within_groups` counts, for each row, the rows of its group
+  that come earlier (larger values, then earlier tie-break buckets of the
+  same value) from small count tables and numbers rows only inside (group,
+  value, tie-break bucket), so a group holding a large share of the rows is
+  spread over many tasks even when all its values are equal.
 
 The quantiles only balance the work; results are exact whatever they are.
 Top-k and head/tail use ``orderBy().limit()``, which Spark runs as a per-task
@@ -90,6 +91,13 @@ def rank_descending(df: DataFrame, value: str, rank_col: str = "rank", buckets:
     return joined.drop("_v")
 
 
+def _ascending_bucket(value: Column, bounds: Column, buckets: int) -> Column:
+    """Bucket 0 holds the smallest values; equal values share a bucket; null is last."""
+    as_double = value.cast("double")
+    below = F.array_position(F.sort_array(F.concat(bounds, F.array(as_double))), as_double) - 1
+    return F.when(value.isNull(), F.lit(buckets)).otherwise(F.coalesce(below, F.lit(0))).cast("int")
+
+
 def number_within_groups(
     df: DataFrame,
     group: str,
@@ -101,30 +109,75 @@ def number_within_groups(
     """Number rows 1..n inside each group by ``value`` descending (nulls last), then ``tiebreak``.
 
     Null group keys form one group.  Rows equal in value and tie-break take
-    consecutive numbers in either order.  The window and the join back of the
-    offsets use the same keys, so the numbered rows are shuffled only once.
+    consecutive numbers in either order.  A row's number is the sum of
+
+    * the rows of its group with a larger value, from per-(group, value)
+      counts ranked inside value buckets plus the sizes of earlier buckets;
+    * the rows of its group with the same value in earlier tie-break
+      buckets (tie-break values cut at approximate quantiles);
+    * its position inside its (group, value, tie-break bucket).
+
+    Every window sees either one such bucket of rows or a count table with
+    at most ``buckets + 1`` rows per partition, so a group holding a large
+    share of the rows is spread over many tasks even when all its values are
+    equal.  The count tables join back on the same keys as the row window.
     """
-    bounds = _bucket_bounds(df, value, buckets)
-    g = col_of(group)
-    # (group text or empty, group is null) stands for the group with plain equality.
-    keys = {"_g": F.coalesce(g.cast("string"), F.lit("")), "_gnull": g.isNull(),
-            "_b": _descending_bucket(col_of(value), bounds, buckets)}
-    with_bucket = df.withColumns(keys)
-    part = ["_g", "_gnull", "_b"]
-
-    order = [col_of(value).desc_nulls_last(), col_of(tiebreak).asc_nulls_last()]
-    local = with_bucket.withColumn("_local", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
-
-    # Per group at most buckets + 1 rows: this window never sees a hot group's lines.
-    earlier = Window.partitionBy("_g", "_gnull").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        with_bucket.groupBy(*part)
-        .agg(F.count(F.lit(1)).alias("_size"))
-        .withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+    g, v, t = col_of(group), col_of(value), col_of(tiebreak)
+    row = df.agg(
+        F.percentile_approx(v.cast("double"), [i / buckets for i in range(1, buckets)], QUANTILE_ACCURACY),
+        F.percentile_approx(t.cast("double"), [i / buckets for i in range(1, buckets)], QUANTILE_ACCURACY),
+    ).first()
+    value_bounds, tie_bounds = (
+        F.array(*[F.lit(float(b)) for b in (bounds or []) if b is not None]).cast("array<double>") for bounds in row
+    )
+    keys = {
+        # (group text or empty, group is null) and (value is null, value or 0) stand for
+        # the group and the value with plain equality.
+        "_g": F.coalesce(g.cast("string"), F.lit("")),
+        "_gnull": g.isNull(),
+        "_vnull": v.isNull(),
+        "_vk": F.coalesce(v.cast("double"), F.lit(0.0)),
+        "_vb": _descending_bucket(v, value_bounds, buckets),
+        "_tb": _ascending_bucket(t, tie_bounds, buckets),
+    }
+    rows = df.withColumns(keys)
+    group_keys = ["_g", "_gnull"]
+    value_keys = group_keys + ["_vnull", "_vk"]
+    row_keys = value_keys + ["_tb"]
+
+    # Position inside (group, value, tie-break bucket).
+    local = rows.withColumn(
+        "_in_bucket", F.row_number().over(Window.partitionBy(*row_keys).orderBy(t.asc_nulls_last()))
+    )
+
+    # Rows with the same value in earlier tie-break buckets.
+    per_tie_bucket = rows.groupBy(*row_keys, "_vb").agg(F.count(F.lit(1)).alias("_n"))
+    earlier_ties = Window.partitionBy(*value_keys).orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)
+    same_value_before = per_tie_bucket.withColumn("_same_before", F.coalesce(F.sum("_n").over(earlier_ties), F.lit(0)))
+
+    # Rows of the group with a larger value: inside the value bucket, then earlier buckets.
+    per_value = per_tie_bucket.groupBy(*value_keys, "_vb").agg(F.sum("_n").alias("_n"))
+    larger_in_bucket = (
+        Window.partitionBy(*group_keys, "_vb").orderBy(F.col("_vk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    earlier_buckets = Window.partitionBy(*group_keys).orderBy("_vb").rowsBetween(Window.unboundedPreceding, -1)
+    bucket_offsets = (
+        per_value.groupBy(*group_keys, "_vb")
+        .agg(F.sum("_n").alias("_size"))
+        .withColumn("_offset", F.coalesce(F.sum("_size").over(earlier_buckets), F.lit(0)))
         .drop("_size")
     )
-    numbered = local.join(offsets, part, "inner").withColumn(number_col, (F.col("_offset") + F.col("_local")).cast("int"))
-    return numbered.drop(*part, "_offset", "_local")
+    larger = (
+        per_value.withColumn("_larger_in_bucket", F.coalesce(F.sum("_n").over(larger_in_bucket), F.lit(0)))
+        .join(bucket_offsets, group_keys + ["_vb"])
+        .select(*value_keys, (F.col("_offset") + F.col("_larger_in_bucket")).alias("_larger"))
+    )
+
+    before = same_value_before.join(larger, value_keys).select(
+        *row_keys, (F.col("_larger") + F.col("_same_before")).alias("_before")
+    )
+    numbered = local.join(before, row_keys).withColumn(number_col, (F.col("_before") + F.col("_in_bucket")).cast("int"))
+    return numbered.drop(*keys, "_in_bucket", "_before")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
