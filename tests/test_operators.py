@@ -119,3 +119,20 @@ def test_distinct_and_dedup_idempotent(spark):
     df = spark.createDataFrame([(1, None), (1, None), (2, "x")], "a int, b string")
     once = cleaning.dedup_rows(df)
     assert once.count() == 2 and cleaning.dedup_rows(once).count() == 2
+
+
+def test_projection_helpers(spark):
+    df = spark.createDataFrame([("a", 2.0, 1, "x"), ("b", None, 3, "y")], "id string, price double, n bigint, note string")
+    assert selection.select_columns(df, ["note", "id"]).columns == ["note", "id"]
+    assert selection.select_by_type(df, "numeric").columns == ["price", "n"]
+    assert selection.select_by_type(df, "text").columns == ["id", "note"]
+    renamed = selection.rename_drop(df, {"n": "count"}, ["note"])
+    assert renamed.columns == ["id", "price", "count"]
+    totals = selection.line_total(df, "price").collect()
+    assert [(r.quantity, r.total_amount) for r in totals] == [(1.5, 3.0), (1.5, None)]
+
+
+def test_sort_rows_puts_nulls_first_ascending_and_last_descending(spark):
+    df = spark.createDataFrame([(2,), (None,), (1,)], "x int")
+    assert [r.x for r in ranking.sort_rows(df, ["x"]).collect()] == [None, 1, 2]
+    assert [r.x for r in ranking.sort_rows(df, ["x"], descending=True).collect()] == [2, 1, None]

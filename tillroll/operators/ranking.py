@@ -180,6 +180,16 @@ def number_within_groups(
     return numbered.drop(*keys, "_in_bucket", "_before")
 
 
+def sort_rows(df: DataFrame, keys: Sequence[str], descending: bool = False) -> DataFrame:
+    """A full sort on the keys (ascending puts nulls first, descending puts them last).
+
+    Spark range-partitions the rows by sampled key boundaries, so the sort is
+    spread over all tasks.
+    """
+    order = [col_of(k).desc_nulls_last() if descending else col_of(k).asc_nulls_first() for k in keys]
+    return df.orderBy(*order)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first k rows in the given order."""
     return df.orderBy(*order).limit(k)
