@@ -89,3 +89,28 @@ SELECT s.object_path, s.size_bytes AS source_size, t.size_bytes AS target_size,
             ELSE 'ok' END AS status
 FROM s LEFT JOIN t ON s.object_path = t.object_path
 """
+
+
+def storage_copy_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per copy status: source files, their bytes and the bytes of their copies.
+
+    A one-screen view of the copy backlog: how much data is missing, stale
+    or mismatched in the copy container.
+    """
+    status = copy_status(read_table(spark, base_dir, "storage_objects"))
+    return (
+        status.groupBy("status")
+        .agg(
+            F.count(F.lit(1)).alias("source_files"),
+            F.sum("source_size").cast("bigint").alias("source_bytes"),
+            F.sum("target_size").cast("bigint").alias("copy_bytes"),
+        )
+        .orderBy(F.col("source_files").desc(), "status")
+    )
+
+
+STORAGE_COPY_SUMMARY_SQL = f"""
+SELECT status, COUNT(*) AS source_files, CAST(SUM(source_size) AS BIGINT) AS source_bytes,
+       CAST(SUM(target_size) AS BIGINT) AS copy_bytes
+FROM ({STORAGE_COPY_AUDIT_SQL}) GROUP BY status ORDER BY source_files DESC, status
+"""
