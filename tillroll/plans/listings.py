@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import parse_currency
 from tillroll.operators import cleaning, profiling, selection
+from tillroll.schemas import PRODUCT_LISTINGS
 from tillroll.session import scratch_dir
 from tillroll.sources.csv import csv_sink, typed_scan
 from tillroll.sources.tables import read_table
@@ -126,6 +127,26 @@ def listings_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.missing_profile(listings, fills)
 
 
+def _missing_sql(column: str, data_type: str, table: str) -> str:
+    nan = f" OR isnan({column})" if data_type == "double" else ""
+    return f"(SELECT COUNT(*) FILTER (WHERE {column} IS NULL{nan}) FROM {table})"
+
+
+_LISTING_TYPES = [(f.name, f.dataType.simpleString()) for f in PRODUCT_LISTINGS.fields]
+
+LISTINGS_PROFILE_SQL = (
+    "WITH filled AS (SELECT * REPLACE ("
+    + ", ".join([_mean_fill_sql(c) for c in NUMERIC_COLUMNS] + [_mode_fill_sql(c) for c in TEXT_COLUMNS])
+    + ") FROM product_listings)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS column_name, '{kind}' AS data_type, "
+        f"{_missing_sql(name, kind, 'product_listings')} AS nulls_before, "
+        f"{_missing_sql(name, 'double' if name in NUMERIC_COLUMNS else kind, 'filled')} AS nulls_after"
+        for name, kind in _LISTING_TYPES
+    )
+)
+
+
 @dataclass
 class CleanListings:
     """Result of :func:`clean_listings`: the cleaned rows and the step reports."""
