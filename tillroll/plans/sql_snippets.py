@@ -1,11 +1,17 @@
-"""Shared DuckDB expressions used by the reference SQL of the jobs."""
+"""DuckDB expressions shared by the reference SQL of the jobs.
+
+Each helper returns SQL text for one expression over a column, mirroring a
+column function of the library, so the reference SQL states the same rule.
+"""
+
 
-# Exact money sum and mean, as in tillroll.operators.aggregates.
 def dec(column: str) -> str:
+    """The column as an exact decimal, as the library sums money."""
     return f"TRY_CAST({column} AS DECIMAL(30,6))"
 
 
 def exact_sum(column: str) -> str:
+    """Exact sum of non-null values, returned as a double."""
     return f"CAST(SUM({dec(column)}) AS DOUBLE)"
 
 
@@ -17,6 +23,7 @@ def half_up_mean(column: str) -> str:
 
 
 def month_day_year(column: str) -> str:
+    """``M/d/yyyy`` text (one- or two-digit month and day) to a date, else null."""
     return (
         f"CASE WHEN regexp_matches({column}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$') "
         f"THEN CAST(try_strptime({column}, '%m/%d/%Y') AS DATE) END"
@@ -24,6 +31,7 @@ def month_day_year(column: str) -> str:
 
 
 def iso_date(column: str) -> str:
+    """``yyyy-MM-dd`` text to a date, else null."""
     return (
         f"CASE WHEN regexp_matches({column}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
         f"THEN CAST(try_strptime({column}, '%Y-%m-%d') AS DATE) END"
@@ -39,4 +47,5 @@ def capitalize_words(column: str) -> str:
 
 
 def uniform(key: str, seed: int) -> str:
+    """The seeded draw u(seed, key): first 8 hex digits of md5('<seed>:<key>') over 2**32."""
     return f"(CAST(('0x' || substr(md5('{seed}:' || CAST({key} AS VARCHAR)), 1, 8)) AS UBIGINT) / 4294967296.0)"
