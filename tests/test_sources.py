@@ -118,3 +118,15 @@ def test_clean_listings_reports_steps(spark):
     ]
     assert {r.step: r.row_count for r in result.row_counts.collect()} == {"before_dedup": 4, "after_dedup": 3}
     assert {r.column_name: (r.nulls_before, r.nulls_after) for r in result.missing.collect()}["rating"] == (2, 0)
+
+
+def test_validated_copy_refuses_an_existing_target(spark, folder):
+    source = os.path.join(folder, "src")
+    names = _write_parts(spark, source)
+    target = os.path.join(folder, "dst")
+    os.makedirs(target)
+    with open(os.path.join(target, "keep.txt"), "w") as handle:
+        handle.write("not ours")
+    with pytest.raises(Exception):
+        validated_copy(spark, source, names, target).collect()
+    assert os.path.exists(os.path.join(target, "keep.txt"))

@@ -79,9 +79,10 @@ def validated_copy(
 
     Returns one row per expected file: ``file_name``, ``exists``,
     ``size_bytes``, ``passed`` and ``copied_rows`` (null unless the copy
-    happened).  When any file fails, nothing is written.  After a copy the
-    target is read back and compared with the sources as multisets of rows;
-    a difference raises :class:`CopyCheckFailed`.
+    happened).  When any file fails, nothing is written.  The target folder
+    must not exist yet.  After a copy the target is read back and compared
+    with the sources as multisets of rows; a difference raises
+    :class:`CopyCheckFailed`.
     """
     manifest = file_manifest(spark, source_folder, expected).withColumn(
         "passed", F.col("exists") & (F.col("size_bytes") > 0)
@@ -92,7 +93,8 @@ def validated_copy(
 
     base = source_folder.rstrip("/")
     sources = text_scan(spark, [f"{base}/{n}" for n in expected], encoding=encoding)
-    csv_sink(sources, target_folder, encoding=encoding)
+    # The target must not exist yet: a copy never deletes what is already there.
+    csv_sink(sources, target_folder, encoding=encoding, mode="errorifexists")
 
     copied = text_scan(spark, target_folder, encoding=encoding)
     if not verify_copy(sources, copied).isEmpty():
