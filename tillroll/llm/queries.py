@@ -6,11 +6,13 @@ Each job is a function of ``(spark, base_dir)`` and reads its table from
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import mixing, secret_scan
-from tillroll.session import scratch_dir
+from tillroll.llm import mixing, packing, quality, secret_scan, tokens
+from tillroll.session import materialize, scratch_dir
 from tillroll.sources.tables import read_table
 
 #: Weights of the sources in code point order, taken in turn.
@@ -38,3 +40,35 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
     )
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens."""
+    n_tokens = tokens.count_tokens(F.col("text"), tokenizer_file("byte_bpe_50k.json"))
+    return (
+        read_table(spark, base_dir, "documents")
+        .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), n_tokens.alias("n_tokens"))
+        .withColumn("over_limit", F.col("n_tokens") > 1024)
+    )
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality figures of every document and whether the adaptive rules keep it."""
+    measured = materialize(quality.measure_documents(read_table(spark, base_dir, "documents"), "doc_id"))
+    judged = quality.judge_documents(measured, quality.learn_limits(measured))
+    figures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    return judged.select("doc_id", *figures, "lang", "source", *quality.RATIOS)
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    docs = read_table(spark, base_dir, "documents")
+    pieces = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), capacity=4096, end_id=1)
+    return pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset"
+    )

@@ -8,6 +8,7 @@ once, without a Python object per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -76,13 +77,18 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    powers = np.full(count, base, dtype=np.uint64)
-    if count:
-        powers[0] = 1
+@lru_cache(maxsize=8)
+def _power_table(base: int, size: int) -> np.ndarray:
+    powers = np.full(size, base, dtype=np.uint64)
+    powers[0] = 1
     return np.cumprod(powers, dtype=np.uint64)
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first powers of a base modulo 2**64, from a table that is made once per size class."""
+    return _power_table(base, 1 << max(count, 1 << 16).bit_length())[:count]
+
+
 def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of values[start:end] for each range, which depends on the values alone."""
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
@@ -90,19 +96,24 @@ def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return scramble((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(values) + 1)[starts])
 
 
-def hash_words(words: Words) -> np.ndarray:
-    """A 64-bit hash of each word, the same in every process."""
-    hashes = np.empty(len(words.starts), dtype=np.uint64)
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes in each range, the same in every process; ranges follow one another."""
+    hashes = np.empty(len(starts), dtype=np.uint64)
     at = 0
     while at < len(hashes):
-        start = words.starts[at]
-        until = max(at + 1, int(np.searchsorted(words.ends, start + BLOCK_BYTES, side="right")))
-        block = _BYTE_VALUES[words.data[start : words.ends[until - 1]]]
-        hashes[at:until] = _range_hashes(block, words.starts[at:until] - start, words.ends[at:until] - start)
+        start = starts[at]
+        until = max(at + 1, int(np.searchsorted(ends, start + BLOCK_BYTES, side="right")))
+        block = _BYTE_VALUES[data[start : ends[until - 1]]]
+        hashes[at:until] = _range_hashes(block, starts[at:until] - start, ends[at:until] - start)
         at = until
     return hashes
 
 
+def hash_words(words: Words) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every process."""
+    return hash_ranges(words.data, words.starts, words.ends)
+
+
 def window_starts(first: np.ndarray, width: int) -> np.ndarray:
     """Positions of the words at which a window of ``width`` words of one text starts."""
     counts = np.maximum(np.diff(first) - width + 1, 0)
