@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import mixing, packing, quality, secret_scan, tokens
+from tillroll.llm import jaccard_join, mixing, packing, quality, secret_scan, substring_dedup, tokens
 from tillroll.session import materialize, scratch_dir
 from tillroll.sources.tables import read_table
 
@@ -72,3 +72,16 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset"
     )
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without sequences of 35 words that occur more than once."""
+    kept = substring_dedup.remove_repeats(read_table(spark, base_dir, "documents"), width=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share 90% of their three-word shingles, directly or by way of others."""
+    return jaccard_join.group_near_duplicates(
+        read_table(spark, base_dir, "documents"), jaccard_join.Similarity(words=3, percent=90)
+    )
