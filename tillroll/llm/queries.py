@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import jaccard_join, mixing, packing, quality, secret_scan, substring_dedup, tokens
+from tillroll.llm import jaccard_join, mixing, nearest, packing, quality, secret_scan, substring_dedup, tokens, warc
 from tillroll.session import materialize, scratch_dir
 from tillroll.sources.tables import read_table
 
@@ -85,3 +85,17 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return jaccard_join.group_near_duplicates(
         read_table(spark, base_dir, "documents"), jaccard_join.Similarity(words=3, percent=90)
     )
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth embedding, by inner product."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return nearest.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, wanted=20)
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to compressed web archives and list the records that the archives hold."""
+    archives = warc.write_archives(read_table(spark, base_dir, "pages"), scratch_dir(spark, "archives"))
+    return warc.read_archives(archives, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
