@@ -25,12 +25,12 @@ from pyspark.sql import types as T
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.joins import counted_side
-from tillroll.llm.sightings import ROWS, repeated_sightings, scatter, shuffle_parts
+from tillroll.llm.sightings import ROWS, repeated_sightings, scatter, shuffle_parts, unique_pairs
 from tillroll.llm.words import find_words, hash_windows, hash_words, scramble, text_slices
 from tillroll.session import materialize
 
 #: Bytes of text hashed at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Sets compared in one task; larger clusters are cut into blocks, and all pairs of blocks are compared.
 BLOCK_SETS = 20_000
 
@@ -159,9 +159,9 @@ def candidate_clusters(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 yield scatter(parts, 0, segments, keys[owners], np.zeros(len(owners), np.int64))
 
     def report(owners, _, first_owners, __) -> pa.RecordBatch:
-        edges = np.unique(np.rec.fromarrays([owners, first_owners], names="a,b"))
-        edges = edges[edges.a != edges.b]
-        return pa.record_batch({"a": pa.array(edges.a, pa.int64()), "b": pa.array(edges.b, pa.int64())})
+        other = owners != first_owners
+        owners, first_owners = unique_pairs(owners[other], first_owners[other])
+        return pa.record_batch({"a": pa.array(owners), "b": pa.array(first_owners)})
 
     return connected_components(repeated_sightings(docs.select("text").mapInArrow(sketches, ROWS), parts, report, "a long, b long"))
 

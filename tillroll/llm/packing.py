@@ -23,9 +23,9 @@ from tillroll.llm.tokens import piece_tokenizer
 from tillroll.llm.words import text_slices
 
 #: Tokens that a task holds before it packs and writes them (4 bytes each).
-GROUP_TOKENS = 16_000_000
+GROUP_TOKENS = 4_000_000
 #: Bytes of text encoded at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 class Stock:

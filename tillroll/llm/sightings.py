@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 ROWS = "part int, kind int, data binary"
 
 #: Hashes compared at a time.
-CHUNK = 1_000_000
+CHUNK = 500_000
 
 
 def pack(hashes: np.ndarray, *columns: np.ndarray) -> bytes:
@@ -51,6 +51,14 @@ def scatter(parts: int, kind: int, hashes: np.ndarray, *columns: np.ndarray, sho
     })
 
 
+def unique_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of two arrays, sorted."""
+    order = np.lexsort((second, first))
+    first, second = first[order], second[order]
+    new = np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])][: len(first)]
+    return first[new], second[new]
+
+
 class FirstSightings:
     """Remembers where each hash was seen first and reports all later sightings."""
 
@@ -99,6 +107,32 @@ def repeated_sightings(
     return rows.repartition(parts, "part").select("data").mapInArrow(compare, schema)
 
 
+def gather_places(rows: DataFrame, parts: int) -> DataFrame:
+    """Collect the places that :func:`scatter` sent by owner: ``owner``, ``places`` (sorted 32-bit integers)."""
+
+    def merge(held: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        owners, places = map(np.concatenate, zip(*held))
+        return unique_pairs(owners, places)
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting = [[np.zeros(0, np.uint64), np.zeros(0, np.int64)]], 0
+        for batch in batches:
+            for data in batch.column("data"):
+                held.append(unpack(data.as_py(), np.uint64, 1))
+                waiting += len(held[-1][0])
+                if waiting >= CHUNK:
+                    held, waiting = [merge(held)], 0
+        owners, places = merge(held)
+        starts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]][: len(owners)])
+        ends, places = np.r_[starts[1:], len(owners)], places.astype("<u4")
+        for at in range(0, len(starts), 10_000):
+            some = slice(at, at + 10_000)
+            spans = [places[a:b].tobytes() for a, b in zip(starts[some], ends[some])]
+            yield pa.record_batch({"owner": pa.array(owners[starts[some]].view(np.int64)), "places": pa.array(spans, pa.binary())})
+
+    return rows.repartition(parts, "part").select("data").mapInArrow(collect, "owner long, places binary")
+
+
 def shuffle_parts(df: DataFrame) -> int:
     """The session's number of shuffle partitions, which is set to what fits in a task's memory."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -26,9 +26,9 @@ from tillroll.llm.words import find_words, hash_ranges, text_slices, utf8_buffer
 #: Distinct pieces that a worker remembers before it starts afresh.
 MOST_PIECES = 1_000_000
 #: Bytes of text whose pieces are looked up at a time.
-SLICE_BYTES = 4 << 20
-#: Longer pieces are rare and would fill the memory, so they are encoded each time.
-LONGEST_PIECE = 64
+SLICE_BYTES = 2 << 20
+#: Pieces encoded in one call.
+LEARN_PIECES = 10_000
 
 #: Characters of a chunk, and of the overlap between two chunks, of a huge text.
 CHUNK_CHARS = 32_768
@@ -68,7 +68,8 @@ class PieceTokenizer:
 
     def forget(self) -> None:
         """Empty the cache of pieces."""
-        self.known: dict[int, int] = {}
+        self.known = np.zeros(0, dtype=np.uint64)
+        self.positions = np.zeros(0, dtype=np.int64)
         self.counts = np.zeros(0, dtype=np.int64)
         self.firsts = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.uint32)
@@ -93,25 +94,30 @@ class PieceTokenizer:
         cuts = np.flatnonzero(opens)
         return data, cuts[:-1], cuts[1:], np.searchsorted(cuts, offsets)
 
-    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        ids = [e.ids for e in encoded]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.known.update(zip(hashes.tolist(), range(len(self.counts), len(self.counts) + len(ids))))
-        self.firsts = np.r_[self.firsts, len(self.ids) + np.cumsum(counts) - counts]
-        self.counts = np.r_[self.counts, counts]
-        self.ids = np.r_[self.ids, np.fromiter((i for x in ids for i in x), np.uint32, int(counts.sum()))]
+    def _learn(self, pieces: list[str]) -> None:
+        """Append the ids of new pieces to the cache."""
+        ids, counts = [self.ids], [self.counts]
+        for at in range(0, len(pieces), LEARN_PIECES):
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[at : at + LEARN_PIECES], add_special_tokens=False)]
+            counts.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+            ids.append(np.fromiter((i for piece in encoded for i in piece), np.uint32, int(counts[-1].sum())))
+        self.ids, self.counts = np.concatenate(ids), np.concatenate(counts)
+        self.firsts = np.cumsum(self.counts) - self.counts
 
     def _lookup(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The cache position of each piece."""
         hashes, example, piece = np.unique(hash_ranges(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) + len(hashes) > MOST_PIECES:
             self.forget()
-        new = np.fromiter((h not in self.known for h in hashes.tolist()), bool, len(hashes))
-        raw = data.tobytes()
-        spelled = [raw[a:b].decode() for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist())]
-        self._learn(hashes[new], spelled)
-        return np.fromiter(map(self.known.__getitem__, hashes.tolist()), np.int64, len(hashes))[piece]
+        at = np.searchsorted(self.known, hashes)
+        new = np.r_[self.known, np.uint64(0)][at] != hashes
+        new |= at == len(self.known)
+        raw, example = data.tobytes(), example[new]
+        size = len(self.counts)
+        self._learn([raw[a:b].decode() for a, b in zip(starts[example].tolist(), ends[example].tolist())])
+        self.known = np.insert(self.known, at[new], hashes[new])
+        self.positions = np.insert(self.positions, at[new], np.arange(size, len(self.counts)))
+        return self.positions[np.searchsorted(self.known, hashes)][piece]
 
     def _special(self, texts: pa.Array) -> np.ndarray:
         found = np.zeros(len(texts), dtype=bool)

@@ -16,8 +16,8 @@ import pyarrow as pa
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-#: Bytes hashed at a time; bounds the memory of a batch of any size.
-BLOCK_BYTES = 1 << 20
+#: Bytes or words hashed at a time; bounds the memory of a batch of any size.
+BLOCK = 1 << 18
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -77,38 +77,41 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=8)
-def _power_table(base: int, size: int) -> np.ndarray:
-    powers = np.full(size, base, dtype=np.uint64)
-    powers[0] = 1
-    return np.cumprod(powers, dtype=np.uint64)
-
+@lru_cache(maxsize=2)
+def _block_powers(base: int) -> np.ndarray:
+    return _power_table(base, BLOCK + 1)
 
-def _powers(base: int, count: int) -> np.ndarray:
-    """The first powers of a base modulo 2**64, from a table that is made once per size class."""
-    return _power_table(base, 1 << max(count, 1 << 16).bit_length())[:count]
 
-
-def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of values[start:end] for each range, which depends on the values alone."""
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * _powers(_BASE, len(values)), out=sums[1:])
-    return scramble((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(values) + 1)[starts])
+def _power_table(base: int, count: int) -> np.ndarray:
+    """The first powers of a base modulo 2**64."""
+    powers = np.full(count, base, dtype=np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers, dtype=np.uint64)
 
 
-def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes in each range, the same in every process; ranges follow one another."""
+def _hash_ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, lookup: np.ndarray | None = None) -> np.ndarray:
+    """A hash of values[start:end] for each range, which depends on the values alone; starts and ends ascend."""
     hashes = np.empty(len(starts), dtype=np.uint64)
     at = 0
     while at < len(hashes):
         start = starts[at]
-        until = max(at + 1, int(np.searchsorted(ends, start + BLOCK_BYTES, side="right")))
-        block = _BYTE_VALUES[data[start : ends[until - 1]]]
-        hashes[at:until] = _range_hashes(block, starts[at:until] - start, ends[at:until] - start)
+        until = max(at + 1, int(np.searchsorted(ends, start + BLOCK, side="right")))
+        block = values[start : ends[until - 1]]
+        block = block if lookup is None else lookup[block]
+        powers = [_block_powers(b) if len(block) <= BLOCK else _power_table(b, len(block) + 1) for b in (_BASE, _BASE_INVERSE)]
+        sums = np.zeros(len(block) + 1, dtype=np.uint64)
+        np.cumsum(block * powers[0][: len(block)], out=sums[1:])
+        first, last = starts[at:until] - start, ends[at:until] - start
+        hashes[at:until] = scramble((sums[last] - sums[first]) * powers[1][first])
         at = until
     return hashes
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes in each range, the same in every process."""
+    return _hash_ranges(data, starts, ends, _BYTE_VALUES)
+
+
 def hash_words(words: Words) -> np.ndarray:
     """A 64-bit hash of each word, the same in every process."""
     return hash_ranges(words.data, words.starts, words.ends)
@@ -123,7 +126,7 @@ def window_starts(first: np.ndarray, width: int) -> np.ndarray:
 
 def hash_windows(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` consecutive words that start at each position."""
-    return _range_hashes(hashes, starts, starts + width)
+    return _hash_ranges(hashes, starts, starts + width)
 
 
 def covered(starts: np.ndarray, width: int, total: int) -> np.ndarray:
