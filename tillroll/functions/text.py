@@ -12,6 +12,10 @@ _WORDS_AND_SPACES = r"(?U)(?<=\s)|(?=\s)"
 _REST_OF_WORD = 2147483647
 
 
+def _capital(letter: Column) -> Column:
+    return F.when(F.char_length(F.upper(letter)) > 1, letter).otherwise(F.upper(letter))
+
+
 def capitalize_words(c: str | Column) -> Column:
     """Each word's first character in upper case and the rest in lower case.
 
@@ -19,12 +23,13 @@ def capitalize_words(c: str | Column) -> Column:
     becomes ``El Paso`` and ``winston-salem`` becomes ``Winston-salem``.
     Unlike ``initcap`` this also splits at tabs and other white space, and
     uses upper case rather than title case for the first letter.  Applying it
-    twice changes nothing more.
+    twice changes nothing more: a first character without an upper case of one
+    character, such as ß, stays.
     """
     tokens = F.split(col_of(c), _WORDS_AND_SPACES)
     capitalized = F.transform(
         tokens,
-        lambda t: F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, _REST_OF_WORD))),
+        lambda t: F.concat(_capital(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, _REST_OF_WORD))),
     )
     return F.array_join(capitalized, "")
 

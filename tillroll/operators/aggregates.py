@@ -11,6 +11,7 @@ map-side partial step and a final step.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ MONEY = "decimal(30,6)"
 
 
 def money(c: str | Column) -> Column:
-    """A money column as an exact decimal (NaN, which has no decimal, becomes null)."""
+    """A money column as an exact decimal; NaN, infinity and values of 1e24 or more become null."""
     return col_of(c).try_cast(MONEY)
 
 
@@ -38,7 +39,22 @@ def exact_avg(c: str | Column) -> Column:
 
 def rounded_avg(c: str | Column, digits: int = 2) -> Column:
     """Mean of non-null values rounded half up, as a double."""
-    return F.round(F.avg(money(c)), digits).cast("double")
+    return round_ratio(F.sum(money(c)), F.count(money(c)), digits)
+
+
+def round_ratio(total: Column, parts: Column, digits: int) -> Column:
+    """``total / parts`` rounded half up once, as a double; null if ``parts`` is 0.
+
+    Decimal division rounds its own result, which can lift a value just below a half
+    to the half.  The rounded quotient is therefore multiplied back: if it lies more
+    than half a unit above the exact ratio, it is one unit too large.
+    """
+    size, whole = F.abs(parts).try_cast("decimal(21,6)"), F.abs(total).try_cast("decimal(36,10)")
+    quotient = F.round(F.try_divide(F.abs(total), F.abs(parts)), digits)
+    back = (quotient.try_cast(f"decimal(16,{digits})") * size).try_cast("decimal(36,10)")
+    too_large = F.coalesce(back - whole > size * F.lit(Decimal(5).scaleb(-digits - 1)), F.lit(False))
+    rounded = F.when(too_large, quotient - F.lit(Decimal(1).scaleb(-digits))).otherwise(quotient)
+    return (rounded * F.signum(total) * F.signum(parts)).cast("double")
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:

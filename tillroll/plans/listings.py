@@ -194,7 +194,7 @@ def clean_listings_export(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Clean the listings end to end, export them as CSV and return the exported rows."""
     target = out_dir or scratch_dir(spark, "clean-listings")
     result = export_clean_listings(product_listings(spark, base_dir), target)
-    return typed_scan(spark, target, result.cleaned.schema)
+    return typed_scan(spark, target, result.cleaned.schema, multi_line=True)
 
 
 CLEAN_LISTINGS_EXPORT_SQL = f"""

@@ -492,7 +492,7 @@ def shipping_delay_report(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("ship_mode")
         .agg(
             F.count("_days").alias("lines"),
-            F.round(F.avg(F.col("_days").cast("decimal(20,0)")), 2).cast("double").alias("avg_days"),
+            agg.round_ratio(F.sum(F.col("_days").cast("decimal(20,0)")), F.count("_days"), 2).alias("avg_days"),
             F.min("_days").alias("min_days"),
             F.max("_days").alias("max_days"),
             F.count_if(F.col("_days") < 0).alias("ship_before_order"),
@@ -577,7 +577,7 @@ def repeat_customer_rate(spark: SparkSession, base_dir: str) -> DataFrame:
         )
         .withColumn(
             "repeat_share",
-            F.round(F.col("repeat_customers").cast("decimal(20,0)") / F.col("customers"), 4).cast("double"),
+            agg.round_ratio(F.col("repeat_customers").cast("decimal(20,0)"), F.col("customers"), 4),
         )
         .orderBy(F.col("order_year").asc_nulls_first())
     )
@@ -615,14 +615,14 @@ def discount_profit_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum(agg.money("profit")).alias("_profit"),
         F.count_if(F.col("profit") < 0).alias("loss_lines"),
     )
-    margin = F.when(F.col("_sales") != 0, F.round(F.col("_profit") / F.col("_sales"), 4))
+    margin = agg.round_ratio(F.col("_profit"), F.col("_sales"), 4)
     return totals.select(
         "discount_band",
         "category",
         "lines",
         F.col("_sales").cast("double").alias("total_sales"),
         F.col("_profit").cast("double").alias("total_profit"),
-        margin.cast("double").alias("margin"),
+        margin.alias("margin"),
         "loss_lines",
     ).orderBy("discount_band", "category")
 

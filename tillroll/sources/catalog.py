@@ -37,11 +37,11 @@ def replace_table(df: DataFrame, name: str, fmt: str = "parquet", root: str | No
 
 
 def create_table_as(spark: SparkSession, name: str, query: str, fmt: str = "parquet", root: str | None = None) -> DataFrame:
-    """Drop a table if present and rebuild it from a SQL query; return the table."""
-    location = _new_location(spark, name, root)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{location}' AS {query}")
-    return spark.table(name)
+    """Rebuild a table from a SQL query, which may read the table itself; return the table.
+
+    A query that fails leaves the old table as it was.
+    """
+    return replace_table(spark.sql(query), name, fmt, root)
 
 
 def sql_query(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,6 +9,7 @@ the copy itself is an ordinary distributed CSV read and write.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,9 +81,9 @@ def validated_copy(
     Returns one row per expected file: ``file_name``, ``exists``,
     ``size_bytes``, ``passed`` and ``copied_rows`` (null unless the copy
     happened).  When any file fails, nothing is written.  The target folder
-    must not exist yet.  After a copy the target is read back and compared
-    with the sources as multisets of rows; a difference raises
-    :class:`CopyCheckFailed`.
+    must not exist yet.  The copy is written beside it, read back and compared
+    with the sources as multisets of rows, and only then moved to the target; a
+    difference raises :class:`CopyCheckFailed` and leaves no target.
     """
     manifest = file_manifest(spark, source_folder, expected).withColumn(
         "passed", F.col("exists") & (F.col("size_bytes") > 0)
@@ -92,13 +93,20 @@ def validated_copy(
         return manifest.select(*report_columns, F.lit(None).cast("bigint").alias("copied_rows"))
 
     base = source_folder.rstrip("/")
-    sources = text_scan(spark, [f"{base}/{n}" for n in expected], encoding=encoding)
-    # The target must not exist yet: a copy never deletes what is already there.
-    csv_sink(sources, target_folder, encoding=encoding, mode="errorifexists")
-
-    copied = text_scan(spark, target_folder, encoding=encoding)
+    sources = text_scan(spark, [f"{base}/{n}" for n in expected], encoding=encoding, multi_line=True)
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(target_folder)
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if system.exists(target):
+        raise FileExistsError(target_folder)
+    staged_folder = f"{target_folder.rstrip('/')}.staged-{uuid.uuid4().hex}"
+    csv_sink(sources, staged_folder, encoding=encoding, mode="errorifexists")
+
+    copied = text_scan(spark, staged_folder, encoding=encoding, multi_line=True)
     if not verify_copy(sources, copied).isEmpty():
-        raise CopyCheckFailed(f"copy in {target_folder} differs from {source_folder}")
+        raise CopyCheckFailed(f"copy in {staged_folder} differs from {source_folder}")
+    if not system.rename(jvm.org.apache.hadoop.fs.Path(staged_folder), target):
+        raise CopyCheckFailed(f"{staged_folder} could not be moved to {target_folder}")
 
     per_file = sources.select(F.col("_metadata.file_name").alias("file_name")).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("copied_rows")
