@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.joins import join_on
+from tillroll.llm.joins import counted_side, join_on
 from tillroll.llm.words import covered, find_words, hash_windows, hash_words, scramble, text_slices, utf8_buffers, window_starts
 from tillroll.session import materialize
 
 #: Bytes of text analysed at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Words of the window that must not repeat within a text.
 WINDOW = 8
 
@@ -38,6 +38,8 @@ GROWTH = 1.02
 SMALLEST = 1e-4
 #: Groups with fewer documents are judged by their language, and those by the whole corpus.
 LEAST_GROUP = 100
+#: Groups whose limits may be broadcast.
+BROADCAST_GROUPS = 200_000
 
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
 _CAPITAL = (np.arange(256) >= 65) & (np.arange(256) <= 90)
@@ -77,12 +79,16 @@ def _features(texts: pa.Array) -> list[np.ndarray]:
 
 
 @F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in FEATURES]))
-def text_features(texts: pa.Array) -> pa.Array:
+def _text_features(texts: pa.Array) -> pa.Array:
     """Counts of a text: words, code points in them, symbols, repeated lines, repeated words and capitals."""
     parts = [_features(some) for _, some in text_slices(texts, SLICE_BYTES)] or [[np.zeros(0, np.int64)] * len(FEATURES)]
     return pa.StructArray.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*parts)], list(FEATURES))
 
 
+#: Declared as not deterministic so that Spark evaluates it once per text, not once per use.
+text_features = _text_features.asNondeterministic()
+
+
 def base_failed(n_words: Column, n_repeat_words: Column) -> Column:
     """Too short, or more than 30% of the words lie in repeated windows."""
     return (n_words < 20) | (100 * n_repeat_words > 30 * n_words)
@@ -152,7 +158,7 @@ def measure_documents(docs: DataFrame, *keep: str | Column) -> DataFrame:
 
 def learn_limits(measured: DataFrame) -> DataFrame:
     """The limits of every language and source, from all measured documents."""
-    return materialize(adaptive_limits(sketch_ratios(with_ratios(measured))))
+    return adaptive_limits(sketch_ratios(with_ratios(measured)))
 
 
 def judge_documents(measured: DataFrame, limits: DataFrame) -> DataFrame:
@@ -163,7 +169,8 @@ def judge_documents(measured: DataFrame, limits: DataFrame) -> DataFrame:
     """
     within = reduce(and_, (F.coalesce(F.col(name) <= F.col("limits__")[name], F.lit(True)) for name in RATIOS))
     failed = base_failed(F.col("n_words"), F.col("n_repeat_words"))
-    judged = join_on(with_ratios(measured), limits.withColumnRenamed("limits", "limits__"), ["lang", "source"], "left")
+    limits = counted_side(limits.withColumnRenamed("limits", "limits__"), BROADCAST_GROUPS)
+    judged = join_on(with_ratios(measured), limits, ["lang", "source"], "left")
     return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & within).drop("limits__")
 
 
