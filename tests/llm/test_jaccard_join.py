@@ -86,8 +86,10 @@ def test_similar_sets_share_a_segment():
                 union = len(np.union1d(a, b))
                 if 100 * len(np.intersect1d(a, b)) < percent * union or np.array_equal(a, b):
                     continue
-                keys, owners = jaccard_join.segment_keys(np.r_[a, b], np.array([0, len(a), len(a) + len(b)]), similarity)
-                assert set(keys[owners == 0]) & set(keys[owners == 1])
+                for part in (0, 2, size, 2 * size):  # none, some, most or all elements are common
+                    common, first = np.sort(pool[:part]), np.array([0, len(a), len(a) + len(b)])
+                    keys, owners = jaccard_join.segment_keys(np.r_[a, b], first, similarity, common)
+                    assert set(keys[owners == 0]) & set(keys[owners == 1])
 
 
 def test_odd_rows_and_survivors(spark):

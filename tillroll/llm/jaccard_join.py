@@ -7,6 +7,11 @@ most that difference.  A sketch is cut into more segments than elements may diff
 then two similar sets have an equal segment.  Sets of similar size use the same
 segments: sizes form bands, each joined with itself and the next.
 
+Documents that share no more than a common passage would often share a segment that
+holds nothing else.  So segments of common shingles alone are compared only for sets that
+have too few others for one of those to be equal for certain.  Which shingles count as
+common is learned from a sample; it affects the work, never the result.
+
 Sets that share a segment are candidates, and candidates of candidates form clusters.
 Inside a cluster every link is decided on the sets themselves.
 """
@@ -25,14 +30,16 @@ from pyspark.sql import types as T
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.joins import counted_side
-from tillroll.llm.sightings import ROWS, repeated_sightings, scatter, shuffle_parts, unique_pairs
+from tillroll.llm.sightings import ROWS, repeated_sightings, scatter, shuffle_parts, unique_pairs, unpack
 from tillroll.llm.words import find_words, hash_windows, hash_words, scramble, text_slices
 from tillroll.session import materialize
 
 #: Bytes of text hashed at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Sets compared in one task; larger clusters are cut into blocks, and all pairs of blocks are compared.
 BLOCK_SETS = 20_000
+#: Documents sampled to learn common shingles, and how many of them must hold one.
+SAMPLE_DOCUMENTS, COMMON_FROM = 50_000, 3
 
 
 @dataclass(frozen=True)
@@ -77,13 +84,18 @@ def set_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return scramble((sums[first[1:]] - sums[first[:-1]]) + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
-def segment_keys(hashes: np.ndarray, first: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+def segment_keys(
+    hashes: np.ndarray, first: np.ndarray, similarity: Similarity, common: np.ndarray = np.zeros(0, np.uint64)
+) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the sketch segments of all sets, and the position of each key's set.
 
     Each set is cut for its band joined with the next, and for the band before joined
-    with its own.  Elements that fall on one bit cancel out.  Segments without elements
-    are left out, unless a set has so few others that all of them may differ.
+    with its own.  Elements that fall on one bit cancel out.  If all segments with
+    uncommon elements may differ, those with ``common`` ones alone are sent too, and if all
+    segments with elements may differ, so are empty ones.  Equal segments are of one kind,
+    so two similar sets always send an equal one.
     """
+    rare = ~np.isin(hashes, common)
     sizes, starts = np.diff(first), band_starts(similarity.percent)
     band = np.searchsorted(starts, sizes, side="right") - 1
     differ = np.array([similarity.most_different(2 * int(n - 1)) for n in starts[2:]])
@@ -92,19 +104,21 @@ def segment_keys(hashes: np.ndarray, first: np.ndarray, similarity: Similarity)
         useful = (sizes > 0) & (pair >= 0)
         most = differ[np.maximum(pair, 0)]
         useful &= most > 0  # otherwise only equal sets are similar
-        segments = np.where(useful, most + 2 + most // 8, 0)
+        segments = np.where(useful, most + 4 + most // 5, 0)
         owner = np.repeat(np.arange(len(sizes)), np.where(useful, sizes, 0))
         elements = hashes[np.repeat(useful, sizes)]
         segment = ((elements >> np.uint64(32)) * segments[owner].astype(np.uint64)) >> np.uint64(32)
         slot = np.r_[0, np.cumsum(segments)][owner] + segment.astype(np.int64)
-        words = np.zeros(int(segments.sum()), dtype=np.uint64)
+        words, strong = np.zeros(int(segments.sum()), dtype=np.uint64), np.zeros(int(segments.sum()), dtype=bool)
+        strong[slot[rare[np.repeat(useful, sizes)]]] = True
         if len(slot):
             runs = np.flatnonzero(np.r_[True, slot[1:] != slot[:-1]])
             words[slot[runs]] = np.bitwise_xor.reduceat(scramble(elements), runs)
         of = np.repeat(np.arange(len(sizes)), segments)
         within = np.arange(len(of)) - np.repeat(np.cumsum(segments) - segments, segments)
-        filled = np.bincount(of[words != 0], minlength=len(sizes))
-        sent = (words != 0) | (filled <= most)[of]
+        few = lambda kind: (np.bincount(of[kind], minlength=len(sizes)) <= most)[of]
+        filled = words != 0
+        sent = strong | (filled & few(strong)) | few(filled)
         place = scramble((pair[of].astype(np.uint64) << np.uint64(40)) + within.astype(np.uint64))
         keys.append(scramble(words ^ place)[sent])
         owners.append(of[sent])
@@ -146,7 +160,28 @@ def link_sets(hashes: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray
     return component
 
 
-def candidate_clusters(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def common_shingles(docs: DataFrame, similarity: Similarity, rows: int) -> np.ndarray:
+    """Sorted hashes of the shingles that several sampled documents hold."""
+    parts = shuffle_parts(docs)
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, some in text_slices(batch.column("text"), SLICE_BYTES):
+                yield scatter(parts, 0, shingle_sets(some, similarity.words)[0])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [unpack(data.as_py(), np.uint64, 0)[0] for batch in batches for data in batch.column("data")]
+        if held:
+            hashes, times = np.unique(np.concatenate(held), return_counts=True)
+            yield pa.record_batch({"hashes": pa.array([hashes[times >= COMMON_FROM].tobytes()], pa.binary())})
+
+    every = F.pmod(F.xxhash64("text"), F.lit(-(-rows // SAMPLE_DOCUMENTS) or 1)) == 0
+    sample = docs.select("text").where(every).mapInArrow(shingles, ROWS)
+    found = sample.repartition(parts, "part").select("data").mapInArrow(count, "hashes binary").collect()
+    return np.sort(np.frombuffer(b"".join(bytes(r["hashes"]) for r in found), np.uint64))
+
+
+def candidate_clusters(docs: DataFrame, similarity: Similarity, common: np.ndarray) -> DataFrame:
     """Sets connected by equal sketch segments: ``node`` (a set's key) and ``component``."""
     parts = shuffle_parts(docs)
 
@@ -155,7 +190,7 @@ def candidate_clusters(docs: DataFrame, similarity: Similarity) -> DataFrame:
             for _, some in text_slices(batch.column("text"), SLICE_BYTES):
                 hashes, first = shingle_sets(some, similarity.words)
                 keys = set_keys(hashes, first)
-                segments, owners = segment_keys(hashes, first, similarity)
+                segments, owners = segment_keys(hashes, first, similarity, common)
                 yield scatter(parts, 0, segments, keys[owners], np.zeros(len(owners), np.int64))
 
     def report(owners, _, first_owners, __) -> pa.RecordBatch:
@@ -230,7 +265,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     """
     docs = docs.select("doc_id", "text")
     measured = materialize(measure_sets(docs, similarity))
-    clusters = candidate_clusters(docs, similarity)
+    clusters = candidate_clusters(docs, similarity, common_shingles(docs, similarity, measured.count()))
     links = connected_components(linked_sets(docs, measured, clusters, similarity, block_sets))
     grouped = materialize(
         measured.join(counted_side(links.toDF("key", "joined")), "key", "left")
