@@ -10,6 +10,7 @@ Every module works on a DataFrame of documents (``doc_id``, ``text``, ``lang``,
 * :mod:`substring_dedup` -- removal of word sequences that occur more than once
 * :mod:`nearest` -- approximate nearest neighbours of embedding vectors
 * :mod:`tokens` -- token counts and ids of whole texts, however long
+* :mod:`lm_scoring` -- likeness to good documents by the losses of two n-gram models
 * :mod:`jaccard_join` -- groups of near-duplicate documents
 * :mod:`packing` -- documents packed into training sequences
 * :mod:`queries` -- each of these applied to whole tables

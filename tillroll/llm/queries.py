@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import jaccard_join, mixing, nearest, packing, quality, secret_scan, substring_dedup, tokens, warc
+from tillroll.llm import (
+    jaccard_join,
+    lm_scoring,
+    mixing,
+    nearest,
+    packing,
+    quality,
+    secret_scan,
+    substring_dedup,
+    tokens,
+    warc,
+)
+from tillroll.llm.joins import counted_side
 from tillroll.session import materialize, scratch_dir
 from tillroll.sources.tables import read_table
 
@@ -65,6 +77,15 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return judged.select("doc_id", *figures, "lang", "source", *quality.RATIOS)
 
 
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much more each document resembles those labelled good and harmless than the whole corpus."""
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    labels = read_table(spark, base_dir, "labels").where("doc_id is not null").groupBy("doc_id").agg(F.bool_and(good).alias("target"))
+    chosen = counted_side(labels.where("target"))
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text").join(chosen, "doc_id", "left")
+    return lm_scoring.score_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     docs = read_table(spark, base_dir, "documents")
