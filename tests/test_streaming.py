@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from tillroll.plans.transactions import store_revenue_from
 from tillroll.sources.csv import csv_sink
 from tillroll.streaming.ingest import read_ingested, start_ingest
-from tillroll.streaming.store_revenue import start_store_revenue, store_totals
+from tillroll.streaming.store_revenue import CORRECTION_SCHEMA, add_corrections, start_store_revenue, store_totals
 
 RECORDS = T.StructType(
     [T.StructField("order_id", T.StringType()), T.StructField("city", T.StringType()), T.StructField("price", T.DoubleType())]
@@ -50,3 +50,12 @@ def test_stream_revenue_equals_batch_with_late_better_copies(spark, tmp_path):
         start_store_revenue(stream, output, checkpoint).awaitTermination()
         batch = store_revenue_from(spark.createDataFrame(everything, RECORDS))
         assert sorted(store_totals(spark, output).collect()) == sorted(batch.collect())
+
+
+def test_replayed_batch_counts_once(spark, tmp_path):
+    output = str(tmp_path / "out")
+    batches = [[("S1", 10.0, 1), ("S2", 4.5, 1)], [("S1", -10.0, -1), ("S2", 12.25, 1)], [("S3", 0.005, 1)]]
+    for batch_id, rows in enumerate(batches):
+        for _ in range(2):
+            add_corrections(spark.createDataFrame(rows, CORRECTION_SCHEMA), batch_id, output)
+    assert [tuple(r) for r in store_totals(spark, output).collect()] == [("S2", 16.75, 2), ("S3", 0.01, 1)]

@@ -11,12 +11,11 @@ so the job works with corrections:
    retraction of the old survivor's store and price and an addition for the
    new one; a record that does not win emits nothing.  Rows are folded one at
    a time, so an order with very many copies never has to fit in memory.
-2. ``foreachBatch`` sums the corrections per store (at most one row per
-   store and batch) and writes them under ``batch_id=<n>``, replacing that
-   folder if the batch is replayed after a failure.  Replays therefore never
-   count twice.
-3. The published totals are the sum of all corrections per store; they are
-   also written after each batch to ``latest/``.
+2. ``foreachBatch`` adds the corrections to the totals of the batch before and
+   writes the new totals (one row per store) to ``totals/<batch>``, replacing
+   that folder if the batch is replayed after a failure.  Replays therefore
+   never count twice, and a batch costs the same however long the job has run.
+3. The published report is written after each batch to ``latest/``.
 
 Prices are summed as exact decimals, so the totals do not depend on arrival
 order or batch sizes.  Order state lives in the RocksDB state store of the
@@ -42,7 +41,8 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 CORRECTION_SCHEMA = "store_id string, price double, orders bigint"
 SURVIVOR_SCHEMA = "has_price boolean, price double, city string, store_id string"
-_CORRECTIONS_ON_DISK = "store_id string, revenue decimal(38,6), orders bigint, batch_id bigint"
+TOTALS_SCHEMA = "store_id string, revenue decimal(38,6), orders bigint"
+REPORT_SCHEMA = "store_id string, total_revenue double, order_count bigint"
 
 # The processor runs in Python workers.  Pickling this module by value ships
 # it with the job, so executors need not have the package installed.
@@ -94,16 +94,20 @@ def store_corrections(records: DataFrame, stores: int = STORES) -> DataFrame:
     )
 
 
-def _publish(output: str):
-    def write_batch(corrections: DataFrame, batch_id: int) -> None:
-        per_store = corrections.groupBy("store_id").agg(
-            F.sum(F.col("price").cast("decimal(30,6)")).alias("revenue"),
-            F.sum("orders").cast("bigint").alias("orders"),
-        )
-        per_store.write.mode("overwrite").parquet(f"{output}/corrections/batch_id={batch_id}")
-        store_totals(corrections.sparkSession, output).write.mode("overwrite").parquet(f"{output}/latest")
-
-    return write_batch
+def add_corrections(corrections: DataFrame, batch_id: int, output: str) -> None:
+    """Write the totals after a batch and publish them; running a batch again changes nothing more."""
+    spark, folder = corrections.sparkSession, f"{output}/totals/{batch_id}"
+    changes = corrections.select("store_id", F.col("price").cast("decimal(30,6)").alias("revenue"), "orders")
+    if batch_id:
+        changes = changes.union(spark.read.schema(TOTALS_SCHEMA).parquet(f"{output}/totals/{batch_id - 1}"))
+    totals = changes.groupBy("store_id").agg(
+        F.sum("revenue").cast("decimal(38,6)").alias("revenue"), F.sum("orders").cast("bigint").alias("orders")
+    )
+    totals.write.mode("overwrite").parquet(folder)
+    report = spark.read.schema(TOTALS_SCHEMA).parquet(folder).where("orders > 0")
+    report.select(
+        "store_id", F.round("revenue", 2).cast("double").alias("total_revenue"), F.col("orders").alias("order_count")
+    ).write.mode("overwrite").parquet(f"{output}/latest")
 
 
 def start_store_revenue(
@@ -123,7 +127,7 @@ def start_store_revenue(
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     writer = (
         store_corrections(records)
-        .writeStream.foreachBatch(_publish(output))
+        .writeStream.foreachBatch(lambda corrections, batch_id: add_corrections(corrections, batch_id, output))
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
@@ -132,14 +136,5 @@ def start_store_revenue(
 
 
 def store_totals(spark: SparkSession, output: str) -> DataFrame:
-    """Current revenue and order count per store from all committed corrections."""
-    corrections = spark.read.schema(_CORRECTIONS_ON_DISK).parquet(f"{output}/corrections")
-    return (
-        corrections.groupBy("store_id")
-        .agg(
-            F.round(F.sum("revenue"), 2).cast("double").alias("total_revenue"),
-            F.sum("orders").cast("bigint").alias("order_count"),
-        )
-        .where(F.col("order_count") > 0)
-        .orderBy(F.col("total_revenue").desc())
-    )
+    """Revenue and order count per store after the last finished batch."""
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{output}/latest").orderBy(F.col("total_revenue").desc())
