@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import capitalize_words
 from tillroll.operators.aggregates import round_ratio
+from tillroll.operators.cleaning import impute_mode
 from tillroll.plans import order_reports, price_history
+from tillroll.plans.listings import export_clean_listings
 from tillroll.sources.catalog import create_table_as, replace_table
 from tillroll.sources.files import validated_copy
 from tillroll.sources.tables import read_table
@@ -90,3 +92,21 @@ def test_clean_lines_and_order_values(spark, tmp_path):
     sql = "SELECT order_id, COUNT(*), SUM(quantity), CAST(SUM(CAST(sales AS DECIMAL(30,6))) AS DOUBLE) FROM order_lines GROUP BY 1"
     got = {tuple(r)[:4] for r in order_reports.order_values(stored).collect()}
     assert got == set(duck_over(base).execute(sql).fetchall())
+
+
+def test_listing_export_stores_its_reports(spark, tmp_path):
+    rows = [("a", "5"), ("a", "5"), ("b", None)]
+    listings = spark.createDataFrame(rows, "title string, final_price string")
+    for _ in range(2):
+        export_clean_listings(listings, str(tmp_path / "out"))
+    counts = spark.read.parquet(str(tmp_path / "out-row-counts")).groupBy("step", "row_count").count().collect()
+    assert sorted(tuple(r) for r in counts) == [("after_dedup", 2, 2), ("before_dedup", 3, 2)]
+    missing = spark.read.parquet(str(tmp_path / "out-missing")).where("column_name = 'final_price'").first()
+    assert (missing.nulls_before, missing.nulls_after) == (1, 0)
+
+
+def test_mode_fills_only_columns_with_gaps(spark):
+    rows = [("a", "x", None), ("b", None, None), ("c", "y", None), ("d", "y", None)]
+    df = spark.createDataFrame(rows, "full string, gaps string, empty string")
+    assert sorted(map(tuple, impute_mode(df).collect())) == [("a", "x", None), ("b", "y", None), ("c", "y", None), ("d", "y", None)]
+    assert impute_mode(df.select("full")).count() == 4

@@ -72,14 +72,21 @@ def most_frequent_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def mode_fills(df: DataFrame, columns: Sequence[str] | None = None, modes: DataFrame | None = None) -> dict[str, Column]:
     """Fill expressions that replace null text with the column's most frequent value.
 
-    ``modes`` may be a precomputed :func:`most_frequent_values` frame.
+    Values are counted only for columns that have nulls.  ``modes`` may be a
+    precomputed :func:`most_frequent_values` frame of all ``columns``.
     """
     if columns is None:
         columns = [f.name for f in df.schema.fields if is_text(f.dataType)]
     if not columns:
         return {}
-    stats = (modes if modes is not None else most_frequent_values(df, columns)).first()
-    return {c: F.coalesce(col_of(c), F.lit(stats[f"m{i}"]).cast("string")) for i, c in enumerate(columns)}
+    gaps = list(columns)
+    if modes is None:
+        full = df.agg(*[F.bool_and(col_of(c).isNotNull()) for c in columns]).first()
+        gaps = [c for c, is_full in zip(columns, full) if not is_full]
+        modes = most_frequent_values(df, gaps) if gaps else None
+    stats = modes.first() if gaps else None
+    fills = {c: F.coalesce(col_of(c), F.lit(stats[f"m{i}"]).cast("string")) for i, c in enumerate(gaps)}
+    return {c: fills.get(c, col_of(c)) for c in columns}
 
 
 def impute_mode(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ and export a CSV folder.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +22,6 @@ from tillroll.session import scratch_dir
 from tillroll.sources.csv import csv_sink, typed_scan
 from tillroll.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 NUMERIC_COLUMNS = ["discount_pct", "rating", "ratings_count", "stock"]
 TEXT_COLUMNS = ["listing_id", "title", "brand", "category_path", "seller", "initial_price", "final_price", "availability"]
 QUANTITY = 1.5
@@ -180,13 +177,15 @@ def clean_listings(listings: DataFrame) -> CleanListings:
 
 
 def export_clean_listings(listings: DataFrame, out_dir: str) -> CleanListings:
-    """Clean the listings, log the step reports and write a CSV folder with a header."""
+    """Clean the listings and write a CSV folder with a header.
+
+    The step reports are added to two small Parquet tables beside it,
+    ``<out_dir>-missing`` and ``<out_dir>-row-counts``, with the time of the export.
+    """
     result = clean_listings(listings)
-    for row in result.missing.collect():
-        log.info("missing values in %s: %d before, %d after imputation", row.column_name, row.nulls_before, row.nulls_after)
-    for row in result.row_counts.collect():
-        log.info("rows %s: %d", row.step, row.row_count)
     csv_sink(result.cleaned, out_dir)
+    for name, report in (("missing", result.missing), ("row-counts", result.row_counts)):
+        report.withColumn("exported_at", F.current_timestamp()).write.mode("append").parquet(f"{out_dir}-{name}")
     return result
 
 
