@@ -68,3 +68,11 @@ def test_hot_group_with_one_value_is_split(spark):
     plan = got._jdf.queryExecution().executedPlan().toString()
     row_window = [line for line in plan.splitlines() if "row_number()" in line][0]
     assert "_tb" in row_window and "_vk" in row_window
+
+
+@pytest.mark.parametrize("k", [1, 2, 3, 5, 9])
+def test_top_ranked_agrees_with_full_ranking(spark, k):
+    values = [5.0, 5.0, 3.0, 3.0, 3.0, 1.0, None, None]
+    df = spark.createDataFrame(list(enumerate(values)), "id int, v double")
+    expected = [(i, v, 1 + sum(w is not None and (v is None or w > v) for w in values)) for i, v in enumerate(values)]
+    assert sorted(map(tuple, ranking.top_ranked(df, "v", k).collect())) == [row for row in expected if row[2] <= k]

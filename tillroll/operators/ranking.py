@@ -91,6 +91,18 @@ def rank_descending(df: DataFrame, value: str, rank_col: str = "rank", buckets:
     return joined.drop("_v")
 
 
+def top_ranked(df: DataFrame, value: str, k: int, rank_col: str = "rank") -> DataFrame:
+    """Rows whose :func:`rank_descending` rank is at most ``k``, with that rank.
+
+    Fewer than ``k`` rows lie above the k-th largest value, so the ``k`` largest
+    rows settle all these ranks and the rest is only compared with their values.
+    """
+    order = F.col("_v").desc_nulls_last()
+    largest = df.select(col_of(value).alias("_v")).orderBy(order).limit(k)
+    ranks = largest.withColumn(rank_col, F.rank().over(Window.orderBy(order))).distinct()
+    return df.join(F.broadcast(ranks), col_of(value).eqNullSafe(F.col("_v"))).drop("_v")
+
+
 def _ascending_bucket(value: Column, bounds: Column, buckets: int) -> Column:
     """Bucket 0 holds the smallest values; equal values share a bucket; null is last."""
     as_double = value.cast("double")

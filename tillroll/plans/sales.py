@@ -253,7 +253,7 @@ FROM (SELECT customer_name, {exact_sum('sales')} AS total_sales FROM order_lines
 
 def top_ranked_customers(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """Customer names with a sales rank of at most k; ties can give more than k rows."""
-    return rank_customers_by_name(spark, base_dir).where(F.col("sales_rank") <= k)
+    return ranking.top_ranked(_name_totals(spark, base_dir, "customer_name"), "total_sales", k, "sales_rank")
 
 
 TOP_RANKED_CUSTOMERS_SQL = f"SELECT * FROM ({RANK_CUSTOMERS_BY_NAME_SQL}) WHERE sales_rank <= 3"
