@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import col_of, is_numeric, is_text
@@ -77,7 +77,12 @@ def filter_segment(
     return df.where(col_of(age_col).between(lo, hi) & (col_of(plan_col) == F.lit(plan)))
 
 
+def has_contact(email_col: str = "email", username_col: str = "username") -> Column:
+    """True for an email and a username that is neither null nor empty."""
+    username = col_of(username_col)
+    return col_of(email_col).isNotNull() & username.isNotNull() & (username != F.lit(""))
+
+
 def valid_contacts(df: DataFrame, email_col: str = "email", username_col: str = "username") -> DataFrame:
     """Rows with an email and a username that is neither null nor empty."""
-    username = col_of(username_col)
-    return df.where(col_of(email_col).isNotNull() & username.isNotNull() & (username != F.lit("")))
+    return df.where(has_contact(email_col, username_col))

@@ -272,17 +272,21 @@ SELECT * FROM shop_transactions WHERE email IS NOT NULL AND username IS NOT NULL
 
 
 def cleaning_step_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows before and after each cleaning step of the records."""
+    """Rows before and after each cleaning step of the records.
+
+    Repeated rows are grouped once for three of the counts; they add no user and
+    date, so those are counted on the records as they are.
+    """
     records = shop_transactions(spark, base_dir)
-    distinct = cleaning.dedup_rows(records)
-    per_user_date = distinct.select("user_id", parse_iso_date("order_date").alias("transaction_date")).distinct()
-    return profiling.step_counts(
-        [
-            ("input", records),
-            ("distinct_rows", distinct),
-            ("one_per_user_date", per_user_date),
-            ("valid_contacts", selection.valid_contacts(distinct)),
-        ]
+    copies = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("copies"))
+    counts = copies.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("input"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if(selection.has_contact()).alias("valid_contacts"),
+    )
+    per_user_date = records.select("user_id", parse_iso_date("order_date").alias("transaction_date")).distinct()
+    return counts.unpivot([], counts.columns, "step", "row_count").union(
+        profiling.step_counts([("one_per_user_date", per_user_date)])
     )
 
 
