@@ -93,17 +93,24 @@ def test_similar_sets_share_a_segment():
 
 
 def test_odd_rows_and_survivors(spark):
-    """Repeated rows and null ids stay; of two copies the smaller id does; names may clash."""
+    """Of repeated rows, null ids and copies, one row with the smallest id stays; names may clash."""
     rows = [(1, "a b c d e f", "k"), (1, "a b c d e f", "k"), (5, "A b c d e f", "k"), (None, "a b c d e f", "k"), (7, None, "k"), (8, "", "k"), (9, " ", "k")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component string")
     groups = jaccard_join.group_near_duplicates(docs).collect()
     assert sorted((str(r["doc_id"]), r["component_id"]) for r in groups) == [("1", 1), ("1", 1), ("5", 1), ("7", 7), ("8", 8), ("9", 9), ("None", 1)]
     kept = jaccard_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "1", "7", "8", "9", "None"]
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "7", "8", "9"]
     assert jaccard_join.group_near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_survivors_are_chosen_by_row(spark):
+    """An id with two texts loses only the copy; of copies without ids one stays."""
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "u v w x y z"), (None, "g h i j k l"), (None, "g h i j k l"), (None, "m n o p q r")]
+    kept = jaccard_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == [("a b c d e f", 1), ("g h i j k l", None), ("m n o p q r", None), ("u v w x y z", 2)]
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 90), (90, 95), (70, 70)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

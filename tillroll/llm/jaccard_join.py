@@ -32,7 +32,7 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.joins import counted_side
 from tillroll.llm.sightings import ROWS, repeated_sightings, scatter, shuffle_parts, unique_pairs, unpack
 from tillroll.llm.words import find_words, hash_windows, hash_words, scramble, text_slices
-from tillroll.session import materialize
+from tillroll.session import materialize, scratch_dir
 
 #: Bytes of text hashed at a time.
 SLICE_BYTES = 2 << 20
@@ -201,8 +201,16 @@ def candidate_clusters(docs: DataFrame, similarity: Similarity, common: np.ndarr
     return connected_components(repeated_sightings(docs.select("text").mapInArrow(sketches, ROWS), parts, report, "a long, b long"))
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """Write documents once as ``row``, each with a ``row_key`` of its own, as ids may repeat or be null."""
+    numbered = docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*docs.columns).alias("row"))
+    folder = scratch_dir(docs.sparkSession, "numbered-documents")
+    numbered.write.parquet(folder)
+    return docs.sparkSession.read.schema(numbered.schema).parquet(folder)
+
+
 def measure_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id``, the number of shingles and the key of each document's set (null if it has none)."""
+    """``row_key``, ``doc_id``, the number of shingles and the key of each document's set (null if it has none)."""
 
     @F.arrow_udf(T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("key", T.LongType())]))
     def measured(texts: pa.Array) -> pa.Array:
@@ -214,7 +222,7 @@ def measure_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
         sizes, keys = np.concatenate(sizes), np.concatenate(keys)
         return pa.StructArray.from_arrays([pa.array(sizes), pa.array(keys, mask=sizes == 0)], ["n_shingles", "key"])
 
-    return docs.select("doc_id", measured("text").alias("set")).select("doc_id", "set.*")
+    return docs.select("row_key", "doc_id", measured("text").alias("set")).select("row_key", "doc_id", "set.*")
 
 
 def linked_sets(docs: DataFrame, measured: DataFrame, clusters: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
@@ -254,6 +262,21 @@ def linked_sets(docs: DataFrame, measured: DataFrame, clusters: DataFrame, simil
     return paired.groupBy("component", "low", "high").applyInArrow(link, "a long, b long")
 
 
+def group_rows(numbered: DataFrame, similarity: Similarity, block_sets: int = BLOCK_SETS) -> DataFrame:
+    """``row_key``, ``doc_id``, ``n_shingles`` and the ``key`` of the group of each row of :func:`number_rows`.
+
+    Rows without words have a null key.
+    """
+    docs = numbered.select("row_key", "row.doc_id", "row.text")
+    measured = materialize(measure_sets(docs, similarity))
+    clusters = candidate_clusters(docs, similarity, common_shingles(docs, similarity, measured.count()))
+    links = connected_components(linked_sets(docs, measured, clusters, similarity, block_sets))
+    return materialize(
+        measured.join(counted_side(links.toDF("key", "joined")), "key", "left")
+        .select("row_key", "doc_id", "n_shingles", F.coalesce("joined", "key").alias("key"))
+    )
+
+
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_sets: int = BLOCK_SETS) -> DataFrame:
     """Near-duplicate groups of documents: ``doc_id``, ``n_shingles``, ``component_id``.
 
@@ -263,23 +286,21 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     reach.  Every row gives one row.  A text that occurs only under null ids is grouped
     with equal sets alone.
     """
-    docs = docs.select("doc_id", "text")
-    measured = materialize(measure_sets(docs, similarity))
-    clusters = candidate_clusters(docs, similarity, common_shingles(docs, similarity, measured.count()))
-    links = connected_components(linked_sets(docs, measured, clusters, similarity, block_sets))
-    grouped = materialize(
-        measured.join(counted_side(links.toDF("key", "joined")), "key", "left")
-        .select("doc_id", "n_shingles", F.coalesce("joined", "key").alias("key"))
-    )
+    grouped = group_rows(number_rows(docs.select("doc_id", "text")), similarity, block_sets)
     smallest = grouped.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("n"))
     shared = counted_side(smallest.where("n > 1").drop("n"))
     return grouped.join(shared, "key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Documents without the near-duplicates of another: of each group, the smallest id stays.
+    """Documents without the near-duplicates of another: of each group, one row stays.
 
-    Rows that share that id, or have none, all stay.
+    It is the one with the smallest id; a row without an id stays only if no other of
+    its group has one.  Documents without words all stay.
     """
-    groups = group_near_duplicates(docs, similarity).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(counted_side(groups), "doc_id", "left_anti").select(*docs.columns)
+    numbered = number_rows(docs)
+    grouped = group_rows(numbered, similarity)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    groups = grouped.where("key is not null").groupBy("key").agg(first.alias("kept_key"), F.count(F.lit(1)).alias("n"))
+    dropped = grouped.join(counted_side(groups.where("n > 1").drop("n")), "key").where("row_key <> kept_key").select("row_key")
+    return numbered.join(counted_side(dropped), "row_key", "left_anti").select("row.*")
