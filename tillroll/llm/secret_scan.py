@@ -39,12 +39,23 @@ class Rule:
 
 _ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]"""
 
+_KEY_BEGIN, _KEY_END = (rf"-----{side} [A-Z ]*PRIVATE KEY-----" for side in ("BEGIN", "END"))
+#: All text up to the next line of dashes that begins or ends something.
+_KEY_BODY = r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+"
+#: What separates the lines of a key, also in quoted texts and in strings with escaped line ends.
+_KEY_GAP = r"""(?:[\s>"'+,]|\\[nr])"""
+#: Header fields and long runs of base64, then a last line that may be short.
+_KEY_LINES = (
+    rf"(?:{_KEY_GAP}*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"(?:(?:{_KEY_GAP}*+[A-Za-z0-9+/=]{{16,}}+)++(?:(?:\r?\n|(?:\\r)?\\n)[ \t>]*+[A-Za-z0-9+/=]++(?=[\s\\\x22\x27]|$))?+)?+"
+)
+
 #: The rules in the order in which findings at one position are listed.
 RULES = (
     Rule("assign", 1, _ASSIGNED + "+)", hint=_ASSIGNED + "{12})", group=2, least=12),
     Rule("access", 1, r"AKIA[A-Z0-9]{14,}", hint=r"AKIA[A-Z0-9]{14}"),
     Rule("hex", 1, r"[0-9a-f]{16,}", hint=r"[0-9a-f]{16}"),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", hint="PRIVATE KEY-----"),
+    Rule("private_key", 2, f"{_KEY_BEGIN}(?:{_KEY_BODY}{_KEY_END}|{_KEY_LINES})", hint="PRIVATE KEY-----"),
 )
 
 
