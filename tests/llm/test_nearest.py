@@ -54,6 +54,18 @@ def test_lengths_ties_blocks_and_odd_vectors(spark, monkeypatch):
     assert recall(found, vectors, [i for i in vectors if i % 50 == 0], 5) >= 0.9
 
 
+@pytest.mark.parametrize("few", [0, 1_000])
+def test_each_number_of_components_is_searched(spark, monkeypatch, few):
+    """One vector with a component too many changes nothing for the others, and pairs of another size find each other."""
+    monkeypatch.setattr(nearest, "FEW_VECTORS", few)
+    draw = np.random.default_rng(5)
+    vectors = {i: draw.normal(size=8).tolist() for i in range(300)}
+    rows = [*vectors.items(), (1000, [1.0] * 9), (1010, [1.0, 2.0]), (1011, [3.0, 4.0])]
+    found = nearest.nearest_vectors(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") % 10 == 0, wanted=5).collect()
+    assert recall([r for r in found if r["query_id"] < 1000], vectors, [i for i in vectors if i % 10 == 0], 5) >= (0.9 if few == 0 else 1)
+    assert [tuple(r) for r in found if r["query_id"] >= 1000] == [(1010, 1, 1011, 11.0)]
+
+
 def test_few_vectors(spark):
     df = lambda rows: spark.createDataFrame(rows, "vec_id long, vector array<double>")
     assert nearest.nearest_vectors(df([]), F.lit(True)).collect() == []

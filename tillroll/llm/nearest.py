@@ -8,11 +8,15 @@ near vector.  What the tables find is ranked by the exact inner product.
 
 The largest inner product becomes the smallest distance by one more coordinate, which
 gives all indexed vectors the same length.
+
+Only vectors with equally many components have an inner product, so each number of
+components is searched on its own.  Where few vectors share it, all are compared.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -27,11 +31,17 @@ from tillroll.llm.sightings import shuffle_parts
 BUCKET_VECTORS = 200
 #: Vectors of one bucket compared in one task; larger buckets are cut into blocks.
 BLOCK_VECTORS = 50_000
+#: Up to so many vectors with equally many components are all compared with each other.
+FEW_VECTORS = 1_000
+#: Vectors whose products with all queries of a task are held at a time, if all are compared.
+CHUNK_VECTORS = 1_000
 #: Rows and queries of the sample on which the number of probes is fitted.
 SAMPLE_ROWS, SAMPLE_QUERIES = 20_000, 100
 #: Slack for rounding in products of matrices; candidates within it are compared exactly.
 SLACK = 1e-9
 
+FOUND = "query_id long, ids array<long>, scores array<double>"
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -126,6 +136,14 @@ def search_part(vectors: pa.Table, queries: pa.Table, wanted: int) -> pa.Table:
     return pa.table([pa.array(asked[present]), pa.ListArray.from_arrays(offsets, pa.array(ids[v])), pa.ListArray.from_arrays(offsets, pa.array(scores))], schema)
 
 
+def compare_part(vectors: pa.Table, queries: pa.Table, wanted: int) -> pa.Table:
+    """The best ``wanted`` vectors for each query among all vectors of one part."""
+    chunks = np.arange(-(-len(vectors) // CHUNK_VECTORS))
+    vectors = vectors.append_column("bucket", pa.array(np.arange(len(vectors)) // CHUNK_VECTORS, pa.int64()))
+    queries = queries.append_column("buckets", pa.array([chunks] * len(queries), pa.list_(pa.int64())))
+    return search_part(vectors, queries, wanted)
+
+
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
@@ -137,23 +155,8 @@ def usable(vector: Column) -> Column:
     return F.coalesce(~F.exists(vector, bad) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, wanted: int = 20, recall: float = 0.95, seed: int = 0) -> DataFrame:
-    """The ``wanted`` vectors with the largest inner product found for each query.
-
-    ``vectors`` has ``vec_id`` and ``vector`` (an array of numbers); ``is_query`` selects the
-    queries among them.  Null and zero vectors, those with null or non-finite components,
-    and those shorter than the longest take no part.  The tables index every vector;
-    ``recall`` is fitted on a sample of bounded size.  Returns ``query_id``, ``rank`` from 1,
-    ``vec_id`` and ``score``; ties go to the smaller ``vec_id``, and a query never finds itself.
-    """
-    vectors = vectors.select("vec_id", F.col("vector").cast("array<double>").alias("vector"), is_query.alias("is_query"))
-    vectors = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("vector")))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    rows, longest, dimensions = vectors.agg(F.count(F.lit(1)), F.max(length), F.max(F.size("vector"))).first()
-    result = "query_id long, rank int, vec_id long, score double"
-    if not rows:
-        return vectors.sparkSession.createDataFrame([], result)
-    vectors = vectors.where(F.size("vector") == dimensions)
+def search_tables(vectors: DataFrame, rows: int, longest: float, wanted: int, recall: float, seed: int) -> DataFrame:
+    """What the tables find for each query, in parts, among ``rows`` vectors with equally many components."""
     sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(seed))).select("vector").limit(SAMPLE_ROWS).toArrow()
     tables = make_tables(_matrix(sample.column("vector")), rows, longest, wanted, recall, seed=seed)
 
@@ -178,9 +181,35 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, wanted: int = 20, reca
         .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
         .select(F.struct("table", "group", "block").alias("part"), "vec_id", "vector", "buckets")
     )
-    found = indexed.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(
-        lambda left, right: search_part(left, right, wanted), "query_id long, ids array<long>, scores array<double>"
-    )
+    return indexed.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(lambda left, right: search_part(left, right, wanted), FOUND)
+
+
+def compare_all(vectors: DataFrame, wanted: int) -> DataFrame:
+    """The best of all vectors with as many components as each query."""
+    keyed = vectors.withColumn("part", F.size("vector"))
+    indexed, asked = keyed.select("part", "vec_id", "vector"), keyed.where("is_query").select("part", "vec_id", "vector")
+    return indexed.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(lambda left, right: compare_part(left, right, wanted), FOUND)
+
+
+def nearest_vectors(vectors: DataFrame, is_query: Column, wanted: int = 20, recall: float = 0.95, seed: int = 0) -> DataFrame:
+    """The ``wanted`` vectors with the largest inner product found for each query.
+
+    ``vectors`` has ``vec_id`` and ``vector`` (an array of numbers); ``is_query`` selects the
+    queries among them.  Null and zero vectors and those with null or non-finite components
+    take no part; the others are compared with those that have as many components.  The
+    tables index every vector; ``recall`` is fitted on a sample of bounded size.  Returns
+    ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller
+    ``vec_id``, and a query never finds itself.
+    """
+    vectors = vectors.select("vec_id", F.col("vector").cast("array<double>").alias("vector"), is_query.alias("is_query"))
+    vectors = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("vector")))
+    length, size = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)), F.size("vector")
+    kinds = vectors.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("rows"), F.max(length).alias("longest")).collect()
+    many = [k for k in kinds if k["rows"] > FEW_VECTORS]
+    searched = [search_tables(vectors.where(size == k["size"]), k["rows"], k["longest"], wanted, recall, seed) for k in many]
+    if len(many) < len(kinds) or not kinds:
+        searched.append(compare_all(vectors.where(~size.isin([k["size"] for k in many])), wanted))
+    found = reduce(DataFrame.union, searched)
     pairs = F.arrays_zip(F.transform("scores", lambda s: -s).alias("s"), F.col("ids").alias("id"))
     ranked = F.array_distinct(F.flatten(F.collect_list(pairs)))
     best = found.groupBy("query_id").agg(F.slice(F.sort_array(ranked), 1, wanted).alias("best"))
