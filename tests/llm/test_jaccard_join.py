@@ -111,6 +111,15 @@ def test_survivors_are_chosen_by_row(spark):
     assert sorted((r["text"], r["doc_id"]) for r in kept) == [("a b c d e f", 1), ("g h i j k l", None), ("m n o p q r", None), ("u v w x y z", 2)]
 
 
+def test_text_without_id_links_others(spark):
+    """Two texts that only a third one without an id resembles enough are one group."""
+    words = [f"w{i}" for i in range(40)]
+    texts = {1: words, None: ["x", "y", "z", *words[3:]], 2: ["x", "y", "z", *words[3:37], "x1", "y1", "z1"]}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    groups = jaccard_join.group_near_duplicates(docs, jaccard_join.Similarity(1, 80)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in groups} == {1: 1, None: 1, 2: 1}
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 90), (90, 95), (70, 70)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

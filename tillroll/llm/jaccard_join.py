@@ -230,21 +230,20 @@ def linked_sets(docs: DataFrame, measured: DataFrame, clusters: DataFrame, simil
     everyone = clusters.union(clusters.select(F.col("component").alias("node"), "component")).distinct()
     sized = everyone.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block_sets).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    chosen = measured.where("key is not null").groupBy(F.col("key").alias("node")).agg(F.min("doc_id").alias("doc_id"))
+    chosen = measured.where("key is not null").groupBy(F.col("key").alias("node")).agg(F.min("row_key").alias("row_key"))
     wanted = counted_side(
-        everyone.join(sized, "component").join(chosen, "node").select("doc_id", "node", "component", "blocks", block.alias("block"))
+        everyone.join(sized, "component").join(chosen, "node").select("row_key", "node", "component", "blocks", block.alias("block"))
     )
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, some in text_slices(batch.column("text"), SLICE_BYTES):
                 hashes, first = shingle_sets(some, similarity.words)
-                right = set_keys(hashes, first) == batch.column("node").slice(at, len(some)).to_numpy()  # ids may repeat
                 sets = [hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
                 rest = {n: batch.column(n).slice(at, len(some)) for n in ("node", "component", "blocks", "block")}
-                yield pa.record_batch({**rest, "elements": pa.array(sets, pa.binary())}).filter(pa.array(right))
+                yield pa.record_batch({**rest, "elements": pa.array(sets, pa.binary())})
 
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "node", "component", "blocks", "block")
+    texts = docs.select("row_key", "text").join(wanted, "row_key").select("text", "node", "component", "blocks", "block")
     sets = texts.mapInArrow(read_sets, "node long, component long, blocks int, block int, elements binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     paired = sets.withColumn("other", other).select(
@@ -283,8 +282,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     ``docs`` has ``doc_id`` and ``text``.  Words are compared with A-Z in lower case.  A
     document of fewer words than a shingle has one, all its words; one without words or
     text has none and stays alone.  ``component_id`` is the smallest ``doc_id`` that links
-    reach.  Every row gives one row.  A text that occurs only under null ids is grouped
-    with equal sets alone.
+    reach, null if none of them has an id.  Every row gives one row.
     """
     grouped = group_rows(number_rows(docs.select("doc_id", "text")), similarity, block_sets)
     smallest = grouped.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("n"))
