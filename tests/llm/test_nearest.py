@@ -66,6 +66,22 @@ def test_each_number_of_components_is_searched(spark, monkeypatch, few):
     assert [tuple(r) for r in found if r["query_id"] >= 1000] == [(1010, 1, 1011, 11.0)]
 
 
+def test_isolated_queries_get_all_wanted(spark, monkeypatch):
+    """Queries that point away from all other vectors still find the nearest ones."""
+    monkeypatch.setattr(nearest, "BLOCK_VECTORS", 700)
+    monkeypatch.setattr(nearest, "BLOCK_QUERIES", 2)
+    draw = np.random.default_rng(4)
+    vectors = {i: (np.eye(8)[0] + draw.normal(size=8) * 0.05).tolist() for i in range(1, 2000)}
+    vectors |= {-i: (-np.eye(8)[0] * i).tolist() for i in range(1, 6)}
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<double>")
+    marked = df.withColumn("is_query", F.col("vec_id") < 0)
+    by_tables = nearest.best_found(nearest.search_tables(marked, len(vectors), 5.0, 20, 0.95, 0), 20)
+    assert by_tables.where("size(best) = 20").count() < 5
+    found = nearest.nearest_vectors(df, F.col("vec_id") < 0).collect()
+    assert len(found) == 5 * 20
+    assert recall(found, vectors, [-i for i in range(1, 6)]) == 1
+
+
 def test_few_vectors(spark):
     df = lambda rows: spark.createDataFrame(rows, "vec_id long, vector array<double>")
     assert nearest.nearest_vectors(df([]), F.lit(True)).collect() == []

@@ -10,7 +10,8 @@ The largest inner product becomes the smallest distance by one more coordinate,
 gives all indexed vectors the same length.
 
 Only vectors with equally many components have an inner product, so each number of
-components is searched on its own.  Where few vectors share it, all are compared.
+components is searched on its own.  Where few vectors share it, all are compared, and so
+they are for queries for which the tables find fewer vectors than wanted.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.sightings import shuffle_parts
+from tillroll.session import materialize
 
 #: Vectors that a bucket should hold, on average.
 BUCKET_VECTORS = 200
@@ -33,8 +35,8 @@ BUCKET_VECTORS = 200
 BLOCK_VECTORS = 50_000
 #: Up to so many vectors with equally many components are all compared with each other.
 FEW_VECTORS = 1_000
-#: Vectors whose products with all queries of a task are held at a time, if all are compared.
-CHUNK_VECTORS = 1_000
+#: Vectors whose products with the queries of a task are held at a time, and those queries, if all are compared.
+CHUNK_VECTORS, BLOCK_QUERIES = 1_000, 2_000
 #: Rows and queries of the sample on which the number of probes is fitted.
 SAMPLE_ROWS, SAMPLE_QUERIES = 20_000, 100
 #: Slack for rounding in products of matrices; candidates within it are compared exactly.
@@ -184,13 +186,35 @@ def search_tables(vectors: DataFrame, rows: int, longest: float, wanted: int, re
     return indexed.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(lambda left, right: search_part(left, right, wanted), FOUND)
 
 
-def compare_all(vectors: DataFrame, wanted: int) -> DataFrame:
-    """The best of all vectors with as many components as each query."""
-    keyed = vectors.withColumn("part", F.size("vector"))
-    indexed, asked = keyed.select("part", "vec_id", "vector"), keyed.where("is_query").select("part", "vec_id", "vector")
+def compare_all(vectors: DataFrame, asked: DataFrame, wanted: int, blocks: int = 1, asked_blocks: int = 1) -> DataFrame:
+    """The best of all vectors with as many components as each query, in parts."""
+    dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    part = F.struct(F.size("vector").alias("size"), "block", "asked_block").alias("part")
+    indexed = vectors.withColumn("block", dealt(blocks)).withColumn("asked_block", every(asked_blocks)).select(part, "vec_id", "vector")
+    asked = asked.withColumn("asked_block", dealt(asked_blocks)).withColumn("block", every(blocks)).select(part, "vec_id", "vector")
     return indexed.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(lambda left, right: compare_part(left, right, wanted), FOUND)
 
 
+def best_found(found: DataFrame, wanted: int) -> DataFrame:
+    """Merge what parts found: ``query_id`` and ``best``, sorted."""
+    pairs = F.arrays_zip(F.transform("scores", lambda s: -s).alias("s"), F.col("ids").alias("id"))
+    ranked = F.array_distinct(F.flatten(F.collect_list(pairs)))
+    return found.groupBy("query_id").agg(F.slice(F.sort_array(ranked), 1, wanted).alias("best"))
+
+
+def search_many(vectors: DataFrame, rows: int, longest: float, wanted: int, recall: float, seed: int) -> DataFrame:
+    """The best that the tables find; queries for which that is too little are compared with all ``rows`` vectors."""
+    best = materialize(best_found(search_tables(vectors, rows, longest, wanted, recall, seed), wanted))
+    full = best.where(F.size("best") >= min(wanted, rows - 1))
+    short = materialize(vectors.where("is_query").join(full, F.col("vec_id") == F.col("query_id"), "left_anti"))
+    n_short = short.count()
+    if not n_short:
+        return full
+    compared = compare_all(vectors, short, wanted, -(-rows // BLOCK_VECTORS), -(-n_short // BLOCK_QUERIES))
+    return full.union(best_found(compared, wanted))
+
+
 def nearest_vectors(vectors: DataFrame, is_query: Column, wanted: int = 20, recall: float = 0.95, seed: int = 0) -> DataFrame:
     """The ``wanted`` vectors with the largest inner product found for each query.
 
@@ -206,13 +230,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, wanted: int = 20, reca
     length, size = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)), F.size("vector")
     kinds = vectors.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("rows"), F.max(length).alias("longest")).collect()
     many = [k for k in kinds if k["rows"] > FEW_VECTORS]
-    searched = [search_tables(vectors.where(size == k["size"]), k["rows"], k["longest"], wanted, recall, seed) for k in many]
+    searched = [search_many(vectors.where(size == k["size"]), k["rows"], k["longest"], wanted, recall, seed) for k in many]
     if len(many) < len(kinds) or not kinds:
-        searched.append(compare_all(vectors.where(~size.isin([k["size"] for k in many])), wanted))
-    found = reduce(DataFrame.union, searched)
-    pairs = F.arrays_zip(F.transform("scores", lambda s: -s).alias("s"), F.col("ids").alias("id"))
-    ranked = F.array_distinct(F.flatten(F.collect_list(pairs)))
-    best = found.groupBy("query_id").agg(F.slice(F.sort_array(ranked), 1, wanted).alias("best"))
+        rest = vectors.where(~size.isin([k["size"] for k in many]))
+        searched.append(best_found(compare_all(rest, rest.where("is_query"), wanted), wanted))
+    best = reduce(DataFrame.union, searched)
     return best.select("query_id", F.posexplode("best").alias("at", "b")).select(
         "query_id", (F.col("at") + 1).cast("int").alias("rank"), F.col("b.id").alias("vec_id"), (-F.col("b.s")).alias("score")
     )
