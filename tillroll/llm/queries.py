@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    best_fit,
     jaccard_join,
     lm_scoring,
     mixing,
@@ -95,6 +96,15 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def packed_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each part of each document lies in tightly packed windows of 2,048 tokens."""
+    docs = read_table(spark, base_dir, "documents")
+    pieces = best_fit.pack_windows(docs, tokenizer_file("word_bpe_49k.json"), capacity=2048, end_id=1)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without sequences of 35 words that occur more than once."""
     kept = substring_dedup.remove_repeats(read_table(spark, base_dir, "documents"), width=35)
