@@ -1,21 +1,11 @@
 """Ranking, numbering and top-k without a single-partition window.
 
 A window with no ``partitionBy`` moves every row to one task, and a window
-partitioned by a hot key moves that key's rows to one task.  The operators
-here avoid both:
-
-* :func:`rank_descending` first collapses equal values (so ties, including a
-  huge group of null totals, become one row), cuts the value range into
-  buckets at approximate quantiles, ranks inside each bucket and adds the
-  number of rows in all buckets of larger values.  The bucket sizes form a
-  table of at most ``buckets + 1`` rows.
-* :func:`number_within_groups` counts, for each row, the rows of its group
-  that come earlier (larger values, then earlier tie-break buckets of the
-  same value) from small count tables and numbers rows only inside (group,
-  value, tie-break bucket), so a group holding a large share of the rows is
-  spread over many tasks even when all its values are equal.
-
-The quantiles only balance the work; results are exact whatever they are.
+partitioned by a hot key moves that key's rows to one task.  :func:`number_rows`
+avoids both: it sorts all rows once over as many partitions as the data needs, takes
+each row's position in its partition, and adds the count of rows that earlier
+partitions hold.  A group of any size simply runs on into the next partitions.
+
 Top-k and head/tail use ``orderBy().limit()``, which Spark runs as a per-task
 top-k followed by a merge of k rows per task.
 """
@@ -28,67 +18,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import col_of
+from tillroll.operators.joins import join_on, measured_side
 from tillroll.session import materialize
 
-DEFAULT_BUCKETS = 32
-QUANTILE_ACCURACY = 1000
-
-
-def _bucket_bounds(values: DataFrame, column: str, buckets: int) -> Column:
-    """``buckets - 1`` approximate quantiles of a column, as a literal array.
-
-    The quantiles are one row of at most ``buckets - 1`` numbers, so bringing
-    them to the driver does not grow with the data; every use then shares
-    one computation.
-    """
-    probs = [i / buckets for i in range(1, buckets)]
-    row = values.agg(F.percentile_approx(F.col(column).cast("double"), probs, QUANTILE_ACCURACY)).first()
-    bounds = [b for b in (row[0] or []) if b is not None]
-    return F.array(*[F.lit(float(b)) for b in bounds]).cast("array<double>")
-
 
-def _descending_bucket(value: Column, bounds: Column, buckets: int) -> Column:
-    """Bucket 0 holds the largest values; equal values share a bucket; null is last.
+def number_rows(df: DataFrame, order: Sequence[Column], groups: Sequence[str] = (), number_col: str = "row_number") -> DataFrame:
+    """Add ``number_col``: 1, 2, 3, ... in the given order, afresh in each group.
 
-    With ascending bounds b, the bucket is ``buckets - 1 - #{b < v}``; the
-    count is the position of v in the sorted bounds plus v.
+    Null group keys form groups of their own.  Rows that are equal in ``order`` take
+    consecutive numbers in any order; give enough columns to split a value that many
+    rows share.  The rows are shuffled once.  What is joined to them has one row for each
+    group and partition it lies in, and is broadcast if its measured size allows.
     """
-    as_double = value.cast("double")
-    below = F.array_position(F.sort_array(F.concat(bounds, F.array(as_double))), as_double) - 1
-    bucket = F.lit(buckets - 1) - F.coalesce(below, F.lit(0))
-    return F.when(value.isNull(), F.lit(buckets)).otherwise(bucket).cast("int")
-
-
-def rank_descending(df: DataFrame, value: str, rank_col: str = "rank", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    names = [f"_group{i}" for i in range(len(groups))]
+    keyed = df.withColumns({name: col_of(group) for name, group in zip(names, groups)}) if names else df
+    keys = [*(F.col(name).asc_nulls_first() for name in names), *order]
+    sorted_rows = keyed.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # The upper bits of this id are the partition's number, the lower ones count its rows.
+    placed = materialize(sorted_rows.withColumn("_place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_part", F.shiftright("_place", 33))
+    runs = placed.groupBy("_part", *names).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*names).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1
+    runs = runs.select("_part", *names, shift.alias("_shift"))
+    runs = measured_side(runs) if names else F.broadcast(runs)  # without groups, one row per partition
+    numbered = join_on(placed, runs, ["_part", *names]).withColumn(number_col, F.col("_place") + F.col("_shift"))
+    return numbered.drop("_place", "_part", "_shift", *names)
+
+
+def rank_descending(df: DataFrame, value: str, rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col``: 1 + the number of rows with a strictly larger value.
 
     Ties share a rank and leave gaps (SQL ``RANK``); rows with a null value
-    come after all others and share one rank.  The input (typically grouped
-    totals) is read four times, so it is written once to the checkpoint
-    folder first rather than recomputed from the raw scan each time.
+    come after all others and share one rank.  Only values that several rows
+    share are looked up again.
     """
-    df = materialize(df)
-    distinct_values = df.groupBy(col_of(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    bounds = _bucket_bounds(distinct_values, "_v", buckets)
-    bucketed = distinct_values.withColumn("_b", _descending_bucket(F.col("_v"), bounds, buckets))
-
-    larger_in_bucket = Window.partitionBy("_b").orderBy(F.col("_v").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    local = bucketed.withColumn("_before", F.coalesce(F.sum("_n").over(larger_in_bucket), F.lit(0)))
-
-    # One row per bucket (at most buckets + 1 rows), so this window and the
-    # broadcast below are bounded by the bucket count, not by the data.
-    earlier_buckets = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        bucketed.groupBy("_b")
-        .agg(F.sum("_n").alias("_size"))
-        .withColumn("_offset", F.coalesce(F.sum("_size").over(earlier_buckets), F.lit(0)))
-        .select("_b", "_offset")
-    )
-    ranked_values = local.join(F.broadcast(offsets), "_b").select(
-        "_v", (F.col("_offset") + F.col("_before") + 1).cast("int").alias(rank_col)
-    )
-    joined = df.join(ranked_values, col_of(value).eqNullSafe(F.col("_v")), "inner")
-    return joined.drop("_v")
+    spread = F.xxhash64(*(col_of(c) for c in df.columns))  # splits a value that many rows share
+    numbered = number_rows(df, [col_of(value).desc_nulls_last(), spread.asc()], number_col=rank_col)
+    tied = numbered.groupBy(col_of(value).alias("_value")).agg(F.min(rank_col).alias("_rank"), F.count(F.lit(1)).alias("_rows"))
+    tied = measured_side(tied.where("_rows > 1").drop("_rows"))
+    ranked = numbered.join(tied, col_of(value).eqNullSafe(F.col("_value")), "left")
+    return ranked.withColumn(rank_col, F.coalesce("_rank", rank_col).cast("int")).drop("_value", "_rank")
 
 
 def top_ranked(df: DataFrame, value: str, k: int, rank_col: str = "rank") -> DataFrame:
@@ -103,93 +73,14 @@ def top_ranked(df: DataFrame, value: str, k: int, rank_col: str = "rank") -> Dat
     return df.join(F.broadcast(ranks), col_of(value).eqNullSafe(F.col("_v"))).drop("_v")
 
 
-def _ascending_bucket(value: Column, bounds: Column, buckets: int) -> Column:
-    """Bucket 0 holds the smallest values; equal values share a bucket; null is last."""
-    as_double = value.cast("double")
-    below = F.array_position(F.sort_array(F.concat(bounds, F.array(as_double))), as_double) - 1
-    return F.when(value.isNull(), F.lit(buckets)).otherwise(F.coalesce(below, F.lit(0))).cast("int")
-
-
-def number_within_groups(
-    df: DataFrame,
-    group: str,
-    value: str,
-    tiebreak: str,
-    number_col: str = "row_number",
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
+def number_within_groups(df: DataFrame, group: str, value: str, tiebreak: str, number_col: str = "row_number") -> DataFrame:
     """Number rows 1..n inside each group by ``value`` descending (nulls last), then ``tiebreak``.
 
     Null group keys form one group.  Rows equal in value and tie-break take
-    consecutive numbers in either order.  A row's number is the sum of
-
-    * the rows of its group with a larger value, from per-(group, value)
-      counts ranked inside value buckets plus the sizes of earlier buckets;
-    * the rows of its group with the same value in earlier tie-break
-      buckets (tie-break values cut at approximate quantiles);
-    * its position inside its (group, value, tie-break bucket).
-
-    Every window sees either one such bucket of rows or a count table with
-    at most ``buckets + 1`` rows per partition, so a group holding a large
-    share of the rows is spread over many tasks even when all its values are
-    equal.  The count tables join back on the same keys as the row window.
+    consecutive numbers in either order.
     """
-    g, v, t = col_of(group), col_of(value), col_of(tiebreak)
-    row = df.agg(
-        F.percentile_approx(v.cast("double"), [i / buckets for i in range(1, buckets)], QUANTILE_ACCURACY),
-        F.percentile_approx(t.cast("double"), [i / buckets for i in range(1, buckets)], QUANTILE_ACCURACY),
-    ).first()
-    value_bounds, tie_bounds = (
-        F.array(*[F.lit(float(b)) for b in (bounds or []) if b is not None]).cast("array<double>") for bounds in row
-    )
-    keys = {
-        # (group text or empty, group is null) and (value is null, value or 0) stand for
-        # the group and the value with plain equality.
-        "_g": F.coalesce(g.cast("string"), F.lit("")),
-        "_gnull": g.isNull(),
-        "_vnull": v.isNull(),
-        "_vk": F.coalesce(v.cast("double"), F.lit(0.0)),
-        "_vb": _descending_bucket(v, value_bounds, buckets),
-        "_tb": _ascending_bucket(t, tie_bounds, buckets),
-    }
-    rows = df.withColumns(keys)
-    group_keys = ["_g", "_gnull"]
-    value_keys = group_keys + ["_vnull", "_vk"]
-    row_keys = value_keys + ["_tb"]
-
-    # Position inside (group, value, tie-break bucket).
-    local = rows.withColumn(
-        "_in_bucket", F.row_number().over(Window.partitionBy(*row_keys).orderBy(t.asc_nulls_last()))
-    )
-
-    # Rows with the same value in earlier tie-break buckets.
-    per_tie_bucket = rows.groupBy(*row_keys, "_vb").agg(F.count(F.lit(1)).alias("_n"))
-    earlier_ties = Window.partitionBy(*value_keys).orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)
-    same_value_before = per_tie_bucket.withColumn("_same_before", F.coalesce(F.sum("_n").over(earlier_ties), F.lit(0)))
-
-    # Rows of the group with a larger value: inside the value bucket, then earlier buckets.
-    per_value = per_tie_bucket.groupBy(*value_keys, "_vb").agg(F.sum("_n").alias("_n"))
-    larger_in_bucket = (
-        Window.partitionBy(*group_keys, "_vb").orderBy(F.col("_vk").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    earlier_buckets = Window.partitionBy(*group_keys).orderBy("_vb").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_offsets = (
-        per_value.groupBy(*group_keys, "_vb")
-        .agg(F.sum("_n").alias("_size"))
-        .withColumn("_offset", F.coalesce(F.sum("_size").over(earlier_buckets), F.lit(0)))
-        .drop("_size")
-    )
-    larger = (
-        per_value.withColumn("_larger_in_bucket", F.coalesce(F.sum("_n").over(larger_in_bucket), F.lit(0)))
-        .join(bucket_offsets, group_keys + ["_vb"])
-        .select(*value_keys, (F.col("_offset") + F.col("_larger_in_bucket")).alias("_larger"))
-    )
-
-    before = same_value_before.join(larger, value_keys).select(
-        *row_keys, (F.col("_larger") + F.col("_same_before")).alias("_before")
-    )
-    numbered = local.join(before, row_keys).withColumn(number_col, (F.col("_before") + F.col("_in_bucket")).cast("int"))
-    return numbered.drop(*keys, "_in_bucket", "_before")
+    order = [col_of(value).desc_nulls_last(), col_of(tiebreak).asc_nulls_last()]
+    return number_rows(df, order, [group], number_col).withColumn(number_col, F.col(number_col).cast("int"))
 
 
 def sort_rows(df: DataFrame, keys: Sequence[str], descending: bool = False) -> DataFrame:
