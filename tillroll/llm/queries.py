@@ -7,6 +7,7 @@ Each job is a function of ``(spark, base_dir)`` and reads its table from
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tillroll.llm import (
     best_fit,
     jaccard_join,
     lm_scoring,
+    merkle,
     mixing,
     nearest,
     packing,
@@ -118,6 +120,25 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, tested with a third of them changed.
+
+    A changed document has A-Z of its text in lower case.  It must no longer lead to the
+    root, unless its text has no such letters.
+    """
+    digest = lambda text: merkle.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = read_table(spark, base_dir, "documents").select(
+        "doc_id", "lang", digest(F.col("text")).alias("leaf"), F.when(changed, digest(lower)).alias("changed_leaf")
+    )
+    manifest = merkle.build_manifest(leaves, group="lang", order="doc_id")
+    folded = merkle.fold_proof(F.coalesce("changed_leaf", "leaf"), F.col("proof"))
+    return manifest.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth embedding, by inner product."""
     vectors = read_table(spark, base_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
