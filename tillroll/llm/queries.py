@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import (
     best_fit,
+    importance,
     jaccard_join,
     lm_scoring,
     merkle,
@@ -120,6 +121,13 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words are distributed as in the benchmark texts."""
+    docs, target = (read_table(spark, base_dir, name) for name in ("documents", "benchmark"))
+    drawn = importance.resample(docs.select("doc_id", "text"), target, percent=25, least_words=20, seed=7)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     """A Merkle manifest of all documents, tested with a third of them changed.
 

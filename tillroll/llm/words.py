@@ -51,12 +51,12 @@ def utf8_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[where[0] : where[-1]], where - where[0]
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
-    """All words of a text array, with A-Z in lower case if asked."""
+def find_words(texts: pa.Array, lower: bool = False, breaks: np.ndarray = _IS_SPACE) -> Words:
+    """All words of a text array, with A-Z in lower case if asked; ``breaks`` tells for each byte if it ends a word."""
     data, offsets = utf8_buffers(texts)
     if lower:
         data = _LOWER[data]
-    inside = ~_IS_SPACE[data]
+    inside = ~breaks[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
