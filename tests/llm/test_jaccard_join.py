@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.llm import jaccard_join, queries
@@ -92,6 +93,34 @@ def test_similar_sets_share_a_segment():
                     assert set(keys[owners == 0]) & set(keys[owners == 1])
 
 
+def test_left_out_segments_lose_no_meeting(spark):
+    """Sets connected by equal segments stay connected; near copies add few pairs each."""
+    draw = random.Random(5)
+    words = [f"w{i}" for i in range(120)]
+    texts = [*(t for t in edited(draw).values()), "", None]
+    texts += [" ".join(draw.choice(words) if draw.random() < 0.02 else w for w in words) for _ in range(600)]
+    hashes, first = jaccard_join.shingle_sets(pa.array(texts, pa.string()), 2)
+    segments, owners = jaccard_join.segment_keys(hashes, first, jaccard_join.Similarity(2, 80))
+    sent = jaccard_join.unshared_segments(hashes, first, segments, owners)
+
+    def groups(segments, owners):
+        label = np.arange(len(texts))
+        while True:
+            before = label.copy()
+            for of in (segments, owners):  # smallest label over equal segments, then over a set's segments
+                _, at = np.unique(of, return_inverse=True)
+                lowest = np.full(at.max() + 1, len(texts))
+                np.minimum.at(lowest, at, label[owners])
+                np.minimum.at(label, owners, lowest[at])
+            if (label == before).all():
+                return label
+
+    assert (groups(segments, owners) == groups(segments[sent], owners[sent])).all()
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    pairs = jaccard_join.candidate_pairs(docs, jaccard_join.Similarity(2, 80), np.zeros(0, np.uint64)).count()
+    assert pairs < 10 * len(texts)  # each copy differs in about ten segments
+
+
 def test_odd_rows_and_survivors(spark):
     """Of repeated rows, null ids and copies, one row with the smallest id stays; names may clash."""
     rows = [(1, "a b c d e f", "k"), (1, "a b c d e f", "k"), (5, "A b c d e f", "k"), (None, "a b c d e f", "k"), (7, None, "k"), (8, "", "k"), (9, " ", "k")]

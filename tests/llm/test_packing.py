@@ -81,3 +81,12 @@ def test_open_sequences_are_carried_over():
     assert sorted(written["length"].to_pylist()) == [40, 60]
     assert rest["length"].to_pylist() == [70]
     assert next_id == 6
+
+
+def test_pieces_wait_for_one_group_only():
+    """Documents of which no two fit together are written as they come."""
+    held = pa.table({"length": pa.array([60] * 50)})
+    written, rest, next_id = packing._packed([held], 100, 0, last=False)
+    assert (len(written), len(rest)) == (0, 50)
+    written, rest, _ = packing._packed([rest, held], 100, next_id, last=False, waited=len(rest))
+    assert (len(written), len(rest)) == (50, 50)

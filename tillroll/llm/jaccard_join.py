@@ -125,6 +125,34 @@ def segment_keys(
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def unshared_segments(hashes: np.ndarray, first: np.ndarray, segments: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Which segments to send so that sets still meet all the others that they share a segment with.
+
+    Near copies mostly agree in their smallest or largest hash.  The first of the sets that
+    agree leads the others.  Those with at least half of their segments in common with it leave
+    these out, except for one by which they meet it.
+    """
+    sent, leading = np.ones(len(segments), dtype=bool), np.diff(first) > 0
+    if not len(segments):
+        return sent
+    begin = np.minimum(first[:-1], len(hashes) - 1)
+    for mark in (hashes[begin], hashes[first[1:] - 1], np.minimum.reduceat(scramble(hashes), begin)):
+        sets = np.flatnonzero(leading)
+        _, lead, group = np.unique(mark[sets], return_index=True, return_inverse=True)
+        leader = np.arange(len(mark))
+        leader[sets] = sets[lead[group]]
+        compared = np.flatnonzero(leading[owners])
+        of, own = leader[owners[compared]], owners[compared]
+        of_leader = scramble(segments[compared] ^ scramble(of.astype(np.uint64)))
+        shared = (of != own) & np.isin(of_leader, of_leader[of == own])
+        close = 2 * np.bincount(own[shared], minlength=len(mark)) >= np.maximum(np.bincount(own, minlength=len(mark)), 1)
+        left_out = compared[shared & close[own]]
+        sent[left_out] = False
+        sent[left_out[np.unique(owners[left_out], return_index=True)[1]]] = True
+        leading &= ~close
+    return sent
+
+
 def link_sets(hashes: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
     """For each set, the smallest position among the sets reachable by links.
 
@@ -181,8 +209,8 @@ def common_shingles(docs: DataFrame, similarity: Similarity, rows: int) -> np.nd
     return np.sort(np.frombuffer(b"".join(bytes(r["hashes"]) for r in found), np.uint64))
 
 
-def candidate_clusters(docs: DataFrame, similarity: Similarity, common: np.ndarray) -> DataFrame:
-    """Sets connected by equal sketch segments: ``node`` (a set's key) and ``component``."""
+def candidate_pairs(docs: DataFrame, similarity: Similarity, common: np.ndarray) -> DataFrame:
+    """Pairs of set keys ``a`` and ``b`` that connect all sets with equal sketch segments."""
     parts = shuffle_parts(docs)
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,6 +219,8 @@ def candidate_clusters(docs: DataFrame, similarity: Similarity, common: np.ndarr
                 hashes, first = shingle_sets(some, similarity.words)
                 keys = set_keys(hashes, first)
                 segments, owners = segment_keys(hashes, first, similarity, common)
+                sent = unshared_segments(hashes, first, segments, owners)
+                segments, owners = segments[sent], owners[sent]
                 yield scatter(parts, 0, segments, keys[owners], np.zeros(len(owners), np.int64))
 
     def report(owners, _, first_owners, __) -> pa.RecordBatch:
@@ -198,7 +228,7 @@ def candidate_clusters(docs: DataFrame, similarity: Similarity, common: np.ndarr
         owners, first_owners = unique_pairs(owners[other], first_owners[other])
         return pa.record_batch({"a": pa.array(owners), "b": pa.array(first_owners)})
 
-    return connected_components(repeated_sightings(docs.select("text").mapInArrow(sketches, ROWS), parts, report, "a long, b long"))
+    return repeated_sightings(docs.select("text").mapInArrow(sketches, ROWS), parts, report, "a long, b long")
 
 
 def number_rows(docs: DataFrame) -> DataFrame:
@@ -268,7 +298,7 @@ def group_rows(numbered: DataFrame, similarity: Similarity, block_sets: int = BL
     """
     docs = numbered.select("row_key", "row.doc_id", "row.text")
     measured = materialize(measure_sets(docs, similarity))
-    clusters = candidate_clusters(docs, similarity, common_shingles(docs, similarity, measured.count()))
+    clusters = connected_components(candidate_pairs(docs, similarity, common_shingles(docs, similarity, measured.count())))
     links = connected_components(linked_sets(docs, measured, clusters, similarity, block_sets))
     return materialize(
         measured.join(counted_side(links.toDF("key", "joined")), "key", "left")

@@ -4,9 +4,9 @@ A sequence is first filled greedily, each time with the longest piece that fits.
 If a gap remains, the shortest piece of the sequence is swapped for the two
 unpacked pieces that fill its place and the gap most tightly.
 
-Each partition is packed on its own, in groups of bounded size.  Sequences of a
-group with a notable gap are not written but packed again with the next group, so
-only the last few sequences of a partition can stay open.
+Each partition is packed on its own, in groups of bounded size.  Pieces of a group's
+sequences with a notable gap are not written but packed again with the next group, once.
+So a task holds at most two groups, whatever the lengths.
 """
 
 from __future__ import annotations
@@ -87,12 +87,15 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return sequences
 
 
-def _packed(held: list[pa.Table], capacity: int, next_id: int, last: bool) -> tuple[pa.Table, pa.Table, int]:
-    """Pack all held pieces: those in written sequences, those kept for later, and the next sequence id."""
+def _packed(held: list[pa.Table], capacity: int, next_id: int, last: bool, waited: int = 0) -> tuple[pa.Table, pa.Table, int]:
+    """Pack all held pieces: those in written sequences, those kept for later, and the next sequence id.
+
+    Sequences with one of the first ``waited`` pieces are written, however full they are.
+    """
     pieces = pa.concat_tables(held).combine_chunks()
     lengths = pieces["length"].to_numpy()
     sequences = pack_lengths(lengths, capacity)
-    full = [s for s in sequences if last or capacity - lengths[s].sum() <= capacity // 100]
+    full = [s for s in sequences if last or min(s) < waited or capacity - lengths[s].sum() <= capacity // 100]
     order = np.array([p for s in full for p in s], dtype=np.int64)
     sizes = np.array([len(s) for s in full], dtype=np.int64)
     ends = np.cumsum(lengths[order])
@@ -141,14 +144,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
             })
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id, held, tokens = TaskContext.get().partitionId() << 36, [], 0
+        next_id, held, tokens, waited = TaskContext.get().partitionId() << 36, [], 0, 0
         for batch in batches:
             for pieces in cut(batch):
                 held.append(pieces)
                 tokens += int(np.sum(pieces["length"].to_numpy()))
                 if tokens >= GROUP_TOKENS:
-                    written, rest, next_id = _packed(held, capacity, next_id, last=False)
-                    held, tokens = [rest], int(np.sum(rest["length"].to_numpy()))
+                    written, rest, next_id = _packed(held, capacity, next_id, last=False, waited=waited)
+                    held, tokens, waited = [rest], 0, len(rest)  # the next group is a full one, too
                     yield from as_batches(written)
         if held:
             yield from as_batches(_packed(held, capacity, next_id, last=True)[0])
