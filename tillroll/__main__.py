@@ -17,10 +17,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import catalog_jobs, listings, profiles, sales, storage, transactions
+from tillroll.plans import (
+    baskets,
+    catalog_jobs,
+    customers,
+    forecast,
+    history,
+    listings,
+    order_reports,
+    price_history,
+    profiles,
+    sales,
+    storage,
+    transactions,
+)
 from tillroll.sources.csv import csv_sink
 
-JOB_MODULES = (sales, transactions, listings, storage, profiles, catalog_jobs)
+JOB_MODULES = (
+    sales, transactions, listings, storage, profiles, catalog_jobs, baskets, customers, forecast, history, order_reports, price_history,
+)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -35,15 +35,15 @@ def number_rows(df: DataFrame, order: Sequence[Column], groups: Sequence[str] =
     keys = [*(F.col(name).asc_nulls_first() for name in names), *order]
     sorted_rows = keyed.repartitionByRange(*keys).sortWithinPartitions(*keys)
     # The upper bits of this id are the partition's number, the lower ones count its rows.
-    placed = materialize(sorted_rows.withColumn("_place", F.monotonically_increasing_id()))
-    placed = placed.withColumn("_part", F.shiftright("_place", 33))
-    runs = placed.groupBy("_part", *names).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.partitionBy(*names).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    placed = materialize(sorted_rows.withColumn("_row_place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_row_part", F.shiftright("_row_place", 33))
+    runs = placed.groupBy("_row_part", *names).agg(F.min("_row_place").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*names).orderBy("_row_part").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1
-    runs = runs.select("_part", *names, shift.alias("_shift"))
+    runs = runs.select("_row_part", *names, shift.alias("_row_shift"))
     runs = measured_side(runs) if names else F.broadcast(runs)  # without groups, one row per partition
-    numbered = join_on(placed, runs, ["_part", *names]).withColumn(number_col, F.col("_place") + F.col("_shift"))
-    return numbered.drop("_place", "_part", "_shift", *names)
+    numbered = join_on(placed, runs, ["_row_part", *names]).withColumn(number_col, F.col("_row_place") + F.col("_row_shift"))
+    return numbered.drop("_row_place", "_row_part", "_row_shift", *names)
 
 
 def rank_descending(df: DataFrame, value: str, rank_col: str = "rank") -> DataFrame:
