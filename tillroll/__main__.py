@@ -24,17 +24,19 @@ from tillroll.plans import (
     forecast,
     history,
     listings,
+    matches,
     order_reports,
     price_history,
     profiles,
     sales,
+    segments,
     storage,
     transactions,
 )
 from tillroll.sources.csv import csv_sink
 
 JOB_MODULES = (
-    sales, transactions, listings, storage, profiles, catalog_jobs, baskets, customers, forecast, history, order_reports, price_history,
+    sales, transactions, listings, storage, profiles, catalog_jobs, baskets, customers, forecast, history, matches, order_reports, price_history, segments,
 )
 
 
