@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 from operator import add
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.util import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tillroll.session import materialize
 from tillroll.sources.tables import read_table
 
 #: Starts of the clustering, of which the best result counts.
-STARTS = 8
+STARTS = 6
 
 
 def nearest_centres(profiles: DataFrame, columns: list[str], groups: int, starts: int = STARTS) -> DataFrame:
@@ -25,8 +27,10 @@ def nearest_centres(profiles: DataFrame, columns: list[str], groups: int, starts
     """
     points = profiles.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias("weight"))
     points = materialize(VectorAssembler(inputCols=columns, outputCol="features").transform(points)).persist()
-    fit = lambda seed: KMeans(k=groups, maxIter=100, tol=1e-6, seed=seed, weightCol="weight", predictionCol="cluster").fit(points)
-    best = min(map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    fit = lambda seed: KMeans(k=groups, maxIter=100, tol=1e-4, seed=seed, weightCol="weight", predictionCol="cluster").fit(points)
+    with ThreadPool(starts) as pool:  # the starts share the cluster, as each alone is a chain of short jobs
+        models = pool.map(inheritable_thread_target(profiles.sparkSession)(fit), range(starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     placed = best.transform(points).select(*columns, (F.col("cluster") + 1).alias("segment"))
     points.unpersist()
     return profiles.join(placed, columns)
