@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import capitalize_words
 from tillroll.operators.aggregates import round_ratio
 from tillroll.operators.cleaning import impute_mode
-from tillroll.plans import order_reports, price_history
+from tillroll.plans import order_reports, price_history, sales
 from tillroll.plans.listings import export_clean_listings
 from tillroll.sources.catalog import create_table_as, replace_table
 from tillroll.sources.files import validated_copy
@@ -65,6 +65,29 @@ def test_table_is_rebuilt_from_itself(spark, tmp_path):
     assert sorted(r["id"] for r in spark.table("rebuilt").collect()) == [1, 2, 3]
 
 
+def test_table_is_switched_in_one_step(spark, tmp_path, monkeypatch):
+    """Rebuilding a table with the same columns never drops it; other columns replace it."""
+    replace_table(spark.range(3), "switched", root=str(tmp_path))
+    run, statements = type(spark).sql, []
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *rest, **more: statements.append(text) or run(self, text, *rest, **more))
+    held = spark.table("switched")
+    assert replace_table(spark.range(5), "switched", root=str(tmp_path)).count() == 5
+    assert not any(text.startswith(("DROP", "CREATE")) for text in statements)
+    assert held.count() == 3
+    assert replace_table(spark.range(2).toDF("other"), "switched", root=str(tmp_path)).columns == ["other"]
+
+
+def test_only_null_sales_are_missing(spark, tmp_path):
+    """NaN sales are a value: they are not counted as missing and not set aside."""
+    lines = read_table(spark, table_dir("sf0.001"), "order_lines").where("sales is not null").limit(3)
+    sales_of = lambda value: lines.withColumn("sales", F.lit(value).cast("double"))
+    sales_of(float("nan")).union(sales_of(None).withColumn("row_id", F.col("row_id") + 10**9)).write.parquet(f"{tmp_path}/order_lines.parquet")
+    assert sales.order_lines_quality_report(spark, str(tmp_path)).first().missing_sales == 3
+    cleaned = order_reports.clean_order_lines(spark, str(tmp_path), str(tmp_path / "tables"))
+    assert not cleaned.where("isnan(sales) and quarantined and order_date is not null").count()
+    assert cleaned.where("sales is null and quarantined").count() == cleaned.where("sales is null").count() > 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_price_changes_add_up(spark, folder):
     """Per listing, the changes add up to its last price minus its first."""

@@ -87,7 +87,7 @@ def test_above_average(spark):
 
 def test_rank_with_ties_and_nulls(spark):
     df = spark.createDataFrame([("a", 9.0), ("b", 8.0), ("c", 7.0), ("d", 7.0), ("e", 1.0), ("f", None), ("g", None)], "name string, total double")
-    ranked = {r.name: r.rank for r in ranking.rank_descending(df, "total", "rank", buckets=3).collect()}
+    ranked = {r.name: r.rank for r in ranking.rank_descending(df, "total", "rank").collect()}
     assert ranked == {"a": 1, "b": 2, "c": 3, "d": 3, "e": 5, "f": 6, "g": 6}
     assert sorted(r.name for r in ranking.rank_descending(df, "total", "rank").where("rank <= 3").collect()) == ["a", "b", "c", "d"]
 

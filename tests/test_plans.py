@@ -57,12 +57,9 @@ def test_dedup_by_key_combines_before_the_shuffle(spark):
 
 def test_rank_has_no_single_partition_window_over_rows(spark):
     plan = executed_plan(sales.rank_products(spark, table_dir("sf0.001")))
-    # Row windows are partitioned by value bucket; the one unpartitioned window
-    # orders the bucket-offset table, which has at most buckets + 1 rows.
+    # The one unpartitioned window orders the counts, one row for each partition of the sorted rows.
     windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert len(windows) == 2
-    assert sum("windowspecdefinition(_b, _v DESC" in line for line in windows) == 1
-    assert sum("windowspecdefinition(_b ASC" in line for line in windows) == 1
+    assert len(windows) == 1 and "sum(_rows)" in windows[0] and "windowspecdefinition(_row_part ASC" in windows[0]
 
 
 def test_catalog_job_module_imports():

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -80,7 +80,8 @@ def _python_price(text):
 def _python_capitalize(text):
     if text is None:
         return None
-    return "".join(p[:1].upper() + p[1:].lower() for p in re.split(r"(\s)", text))
+    first = lambda p: p[:1] if len(p[:1].upper()) > 1 else p[:1].upper()  # ß has no upper case of one character
+    return "".join(first(p) + p[1:].lower() for p in re.split(r"(\s)", text))
 
 
 PRICE_TEXT = st.lists(
@@ -110,6 +111,7 @@ def test_parse_currency_matches_python_rule(spark, texts):
 
 @SETTINGS
 @given(WORDS)
+@example(["ß", "ßa straße", None])
 def test_capitalize_words_matches_python_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(capitalize_words("t")).collect()]

@@ -52,6 +52,19 @@ def test_stream_revenue_equals_batch_with_late_better_copies(spark, tmp_path):
         assert sorted(store_totals(spark, output).collect()) == sorted(batch.collect())
 
 
+def test_stream_revenue_of_odd_records(spark, tmp_path):
+    """NaN prices and null cities, in either order of arrival, give what the batch job gives."""
+    nan = float("nan")
+    rows = [("o1", "Alpha", nan), ("o1", "Alpha", 5.0), ("o2", None, 3.0), ("o2", "Beta", 3.0), ("o3", None, None), (None, "Beta", 2.0)]
+    batch = sorted(store_revenue_from(spark.createDataFrame(rows, RECORDS)).collect(), key=str)
+    for name, order in (("up", rows), ("down", rows[::-1])):
+        for row in order:
+            spark.createDataFrame([row], RECORDS).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}/in")
+        stream = spark.readStream.schema(RECORDS).option("maxFilesPerTrigger", 3).parquet(f"{tmp_path}/{name}/in")
+        start_store_revenue(stream, f"{tmp_path}/{name}/out", f"{tmp_path}/{name}/cp").awaitTermination()
+        assert sorted(store_totals(spark, f"{tmp_path}/{name}/out").collect(), key=str) == batch
+
+
 def test_replayed_batch_counts_once(spark, tmp_path):
     output = str(tmp_path / "out")
     batches = [[("S1", 10.0, 1), ("S2", 4.5, 1)], [("S1", -10.0, -1), ("S2", 12.25, 1)], [("S3", 0.005, 1)]]

@@ -170,8 +170,3 @@ def normalize_case(df: DataFrame, columns: Sequence[str] = ("city", "region")) -
 def cast_event_time(df: DataFrame, source: str = "raw_timestamp", target: str = "event_time") -> DataFrame:
     """Replace a ``yyyy-MM-dd HH:mm:ss`` text column with a timestamp (bad text to null)."""
     return df.withColumn(target, parse_local_timestamp(source)).drop(source)
-
-
-def add_parsed_date(df: DataFrame, source: str, target: str, parser) -> DataFrame:
-    """Add ``target`` = ``parser(source)`` (a function from the ``functions.dates`` module)."""
-    return df.withColumn(target, parser(source))

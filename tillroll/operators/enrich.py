@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import col_of
 from tillroll.functions.draws import draw_index, draw_integer, draw_label, draw_split, seeded_uniform
-from tillroll.functions.hashing import hash_bucket
 from tillroll.functions.text import compose_timestamp, derive_email, derive_username
 
 # Status labels drawn for generated records, in draw order.
@@ -69,11 +68,6 @@ def add_composed_timestamp(df: DataFrame, key: str = "order_id", date_col: str =
     return df.withColumn(name, compose_timestamp(date_col, draw_index(key, seed, 24)))
 
 
-def add_store_id(df: DataFrame, city: str = "city", name: str = "store_id", stores: int = 10) -> DataFrame:
-    """Add ``STORE_<n>`` from a stable hash of the raw city."""
-    return df.withColumn(name, hash_bucket(city, stores, "STORE_"))
-
-
 def append_sample(df: DataFrame, key: str = "row_id", n: int = 15, seed: int = 42) -> DataFrame:
     """Append once more the n rows first in (u(seed, key), key) order.
 

@@ -9,14 +9,14 @@ from tillroll.functions.dates import parse_mixed_dates, strip_white_space
 from tillroll.functions.text import capitalize_words
 from tillroll.operators import cleaning
 from tillroll.session import scratch_dir
-from tillroll.sources.catalog import create_table_as, replace_table, sql_query
+from tillroll.sources.catalog import create_table_as, replace_table
 from tillroll.sources.tables import read_table
 
 
 def clean_order_lines(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Distinct order lines with real dates and tidy regions; unusable ones are marked and set aside.
 
-    A line is quarantined if its order date or its sales cannot be read.  Clean lines
+    A line is quarantined if its order date cannot be read or its sales are null.  Clean lines
     replace the table ``clean_lines``, quarantined ones the table ``quarantined_lines``
     with their original date and region text.  Returned are both, one row per line.
     """
@@ -28,7 +28,7 @@ def clean_order_lines(spark: SparkSession, base_dir: str, root: str | None = Non
         "ship_date": parse_mixed_dates("ship_date"),
         "region": capitalize_words(strip_white_space("region")),
     })
-    usable = F.col("order_date").isNotNull() & F.col("sales").isNotNull() & ~F.isnan("sales")
+    usable = F.col("order_date").isNotNull() & F.col("sales").isNotNull()
     cleaned = cleaned.withColumn("quarantined", ~usable)
     good = replace_table(cleaned.where(~F.col("quarantined")).select(*lines.columns), "clean_lines", root=root)
     aside = replace_table(cleaned.where("quarantined"), "quarantined_lines", root=root)
@@ -51,8 +51,7 @@ FROM (SELECT * FROM order_values UNION ALL {FIRST_LOAD}) GROUP BY order_id
 def add_order_values(spark: SparkSession, lines: DataFrame, root: str, first: bool = False) -> DataFrame:
     """Bring the stored table ``order_values`` up to date with newly arrived order lines."""
     query = (FIRST_LOAD if first else NEXT_LOAD).format(lines="arrived_lines")
-    sql_query(spark, "SELECT 1", {"arrived_lines": lines})
-    return create_table_as(spark, "order_values", query, root=root)
+    return create_table_as(spark, "order_values", query, root=root, tables={"arrived_lines": lines})
 
 
 def order_values(table: DataFrame) -> DataFrame:

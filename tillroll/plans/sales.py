@@ -414,7 +414,7 @@ def order_lines_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("customer_name").isNull()).alias("missing_customer_names"),
         F.count_if(F.col("product_name").isNull()).alias("missing_product_names"),
-        F.count_if(F.col("sales").isNull() | F.isnan("sales")).alias("missing_sales"),
+        F.count_if(F.col("sales").isNull()).alias("missing_sales"),
         F.count_if(parse_month_day_year("order_date").isNull()).alias("invalid_order_dates"),
     )
     return counts.select(
@@ -435,7 +435,7 @@ SELECT COUNT(*) AS total_rows,
          AS duplicate_order_ids,
        COUNT(*) FILTER (WHERE customer_name IS NULL) AS missing_customer_names,
        COUNT(*) FILTER (WHERE product_name IS NULL) AS missing_product_names,
-       COUNT(*) FILTER (WHERE sales IS NULL OR isnan(sales)) AS missing_sales,
+       COUNT(*) FILTER (WHERE sales IS NULL) AS missing_sales,
        COUNT(*) FILTER (WHERE {month_day_year('order_date')} IS NULL) AS invalid_order_dates
 FROM order_lines
 """

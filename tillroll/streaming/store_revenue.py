@@ -25,6 +25,7 @@ incrementally.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -49,17 +50,20 @@ REPORT_SCHEMA = "store_id string, total_revenue double, order_count bigint"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _beats(candidate: tuple, current: tuple | None) -> bool:
-    """True when candidate (has_price, price, city, store) is preferred to current."""
-    if current is None:
-        return True
-    c_has, c_price, c_city, _ = candidate
-    s_has, s_price, s_city, _ = current
-    if c_has != s_has:
-        return c_has
-    if c_has and c_price != s_price:
-        return c_price > s_price
-    return c_city < s_city
+def _preference(record: tuple) -> tuple:
+    """Sort key of (has_price, price, city, store): the preferred record of an order comes first.
+
+    That is the largest price, NaN after all numbers and null last, then the smallest city, null
+    last.
+    """
+    has_price, price, city, _ = record
+    is_nan = has_price and math.isnan(price)
+    return not has_price, is_nan, 0.0 if is_nan or not has_price else -price, city is None, city or ""
+
+
+def _amount(record: tuple) -> float:
+    """What a record adds to its store's revenue; prices that aren't finite add nothing."""
+    return record[1] if record[0] and math.isfinite(record[1]) else 0.0
 
 
 class OrderSurvivor(StatefulProcessor):
@@ -69,18 +73,14 @@ class OrderSurvivor(StatefulProcessor):
         self.survivor = handle.getValueState("survivor", SURVIVOR_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        current = tuple(self.survivor.get()) if self.survivor.exists() else None
-        best = current
-        for row in rows:
-            candidate = (row.price is not None, row.price, row.city, row.store_id)
-            if _beats(candidate, best):
-                best = candidate
-        if best is None or best == current:
+        best = min(((row.price is not None, row.price, row.city, row.store_id) for row in rows), key=_preference)
+        held = self.survivor.get()  # each call on the state is a round trip to the JVM
+        if held is not None and _preference(tuple(held)) <= _preference(best):
             return
         self.survivor.update(best)
-        if current is not None:
-            yield Row(store_id=current[3], price=-(current[1] or 0.0), orders=-1)
-        yield Row(store_id=best[3], price=best[1] or 0.0, orders=1)
+        if held is not None:
+            yield Row(store_id=held[3], price=-_amount(held), orders=-1)
+        yield Row(store_id=best[3], price=_amount(best), orders=1)
 
     def close(self) -> None:
         pass
