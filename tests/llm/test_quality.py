@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,8 +73,42 @@ def test_sketches_merge(spark):
     halves = [quality.sketch_ratios(rated.where(f"int({'symbols_per_word'} * 100) % 2 = {k}")) for k in (0, 1)]
     as_set = lambda df: {str(r) for r in df.collect()}
     assert as_set(quality.adaptive_limits(halves[0].union(halves[1]))) == as_set(quality.adaptive_limits(quality.sketch_ratios(rated)))
-    limits = {r["source"]: r["limits"]["symbols_per_word"] for r in quality.adaptive_limits(quality.sketch_ratios(rated)).collect()}
-    assert limits["s0"] == pytest.approx(0.24 + 4 * 0.12, rel=0.1)
+    limits = {r["source"]: r["limits"]["symbols_per_word"] for r in quality.adaptive_limits(quality.sketch_ratios(rated), spread=2).collect()}
+    assert limits["s0"]["high"] == pytest.approx(0.36 + 2 * 0.12, rel=0.05)
+
+
+def ratings(values: dict) -> list[tuple]:
+    """Rows of language, source and ratios; only the characters per word differ."""
+    return [("en", source, 0.0, float(v), 0.01, 0.0) for source, found in values.items() for v in found]
+
+
+def learned(spark, values: dict) -> dict:
+    names = ", ".join(f"{r} double" for r in quality.RATIOS)
+    rated = spark.createDataFrame(ratings(values), f"lang string, source string, {names}").withColumn("n_words", F.lit(9))
+    return {r["source"]: r["limits"]["chars_per_word"] for r in quality.adaptive_limits(quality.sketch_ratios(rated)).collect()}
+
+
+def test_limits_follow_exact_quartiles(spark):
+    """Large groups have limits of their own, on both sides, and one group's bad documents move them little."""
+    draw = np.random.default_rng(2)
+    values = {"prose": draw.normal(5, 0.2, 20_000), "code": draw.normal(9, 0.8, 20_000)}
+    limits = learned(spark, values)
+    for source, found in values.items():
+        q1, q2, q3 = np.quantile(found, [0.25, 0.5, 0.75])
+        assert limits[source]["low"] == pytest.approx(q1 - quality.SPREAD * (q2 - q1), abs=quality.SPREAD * 0.04 * q2 / 5)
+        assert limits[source]["high"] == pytest.approx(q3 + quality.SPREAD * (q3 - q2), abs=quality.SPREAD * 0.04 * q2 / 5)
+    spoiled = learned(spark, {**values, "prose": np.r_[values["prose"], np.full(2_000, 30.0)]})
+    assert spoiled["prose"]["high"] == pytest.approx(limits["prose"]["high"], rel=0.15)
+
+
+def test_limits_change_smoothly_with_group_size(spark):
+    """A small group is judged like its language; no number of documents makes its limits jump."""
+    draw = np.random.default_rng(3)
+    prose, code = draw.normal(5, 0.2, 5_000), draw.normal(9, 0.8, 400)
+    sizes = [3, 99, 100, 101, 400]
+    highs = [learned(spark, {"prose": prose, "code": code[:size]})["code"]["high"] for size in sizes]
+    assert highs[1] == pytest.approx(highs[2], rel=0.1) and highs[2] == pytest.approx(highs[3], rel=0.1)
+    assert highs[0] < 8 < 10 < highs[4]
 
 
 def test_no_documents(spark):

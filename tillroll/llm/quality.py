@@ -3,8 +3,8 @@
 A few base rules are absolute.  Everything else is judged against documents of the
 same language and source: each feature's distribution is kept as a mergeable
 quantile sketch (counts over logarithmic buckets), and a document fails if a
-feature lies far above the bulk of its group.  Sketches of small groups are merged
-into those of their language, and those into that of the whole corpus.
+feature lies far outside the bulk of its group.  The fewer documents a group has, the
+more it is judged like its language.
 """
 
 from __future__ import annotations
@@ -29,15 +29,20 @@ WINDOW = 8
 
 FEATURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
 
-#: Ratio of a document -> the least distance from the bulk at which it counts against the document.
-RATIOS = {"symbols_per_word": 0.15, "chars_per_word": 6.0, "capitals_per_char": 0.4, "dup_lines_per_word": 0.2}
+#: Ratios of a document that are compared within its group.
+RATIOS = ("symbols_per_word", "chars_per_word", "capitals_per_char", "dup_lines_per_word")
 
 #: Sketch buckets grow by this factor, which bounds the relative error of a quantile.
-GROWTH = 1.02
+GROWTH = 1.002
 #: Ratios below this are one bucket.
 SMALLEST = 1e-4
-#: Groups with fewer documents are judged by their language, and those by the whole corpus.
-LEAST_GROUP = 100
+#: How many times farther than its group's quartile a document may lie from the median.
+SPREAD = 10.0
+#: Stands for the distance between quartile and median where most documents of a group are equal, and
+#: for the least one as a share of the median.
+NO_SPREAD = 0.01
+#: Weight, in documents, of its language beside each group's own documents.
+LENT_DOCUMENTS = 100
 #: Groups whose limits may be broadcast.
 BROADCAST_GROUPS = 200_000
 
@@ -118,37 +123,37 @@ def sketch_ratios(docs: DataFrame) -> DataFrame:
     )
 
 
-def adaptive_limits(sketches: DataFrame, spread: float = 4.0) -> DataFrame:
-    """For each language and source, the largest accepted value of each ratio.
+def quartiles(sketches: DataFrame, *keys: str) -> DataFrame:
+    """``keys``, ``ratio``, its quartiles ``q1`` to ``q3`` and the number ``n`` of documents."""
+    group = Window.partitionBy(*keys, "ratio")
+    value = F.when(F.col("bucket") > 0, F.lit(SMALLEST) * F.pow(F.lit(GROWTH), F.col("bucket"))).otherwise(0.0)
+    at = lambda share: F.min(F.when(F.col("below") >= share * F.col("total"), value))
+    merged = sketches.groupBy(*keys, "ratio", "bucket").agg(F.sum("n").alias("n"))
+    merged = merged.withColumn("below", F.sum("n").over(group.orderBy("bucket"))).withColumn("total", F.sum("n").over(group))
+    return merged.groupBy(*keys, "ratio").agg(at(0.25).alias("q1"), at(0.5).alias("q2"), at(0.75).alias("q3"), F.sum("n").alias("n"))
+
+
+def lean_on(own: DataFrame, wider: DataFrame, keys: list[str]) -> DataFrame:
+    """Mix each group's quartiles with those of a wider group, as if that lent it a fixed number of documents."""
+    wider = wider.select(*keys, *(F.col(q).alias(f"wider_{q}") for q in ("q1", "q2", "q3")))
+    mixed = {q: (F.col("n") * F.col(q) + LENT_DOCUMENTS * F.col(f"wider_{q}")) / (F.col("n") + LENT_DOCUMENTS) for q in ("q1", "q2", "q3")}
+    return join_on(own, wider, keys).withColumns(mixed).select(*own.columns)
+
 
-    The limit is the median plus ``spread`` times the distance between median and
-    lower quartile or the ratio's least distance, whichever is more.  The lower half
-    of a group stays the same however many bad documents lie above it, up to half.
+def adaptive_limits(sketches: DataFrame, spread: float = SPREAD) -> DataFrame:
+    """For each language and source, the accepted range of each ratio: ``limits``, a map to ``low`` and ``high``.
+
+    A limit lies ``spread`` times as far beyond the group's quartile as that is from the median, so up to a
+    quarter of bad documents on one side hardly moves it.  Groups lean on their language, and
+    languages on the whole corpus: the fewer documents a group has, the more.
     """
-    levels = sketches.select(
-        "*", F.explode(F.array(
-            F.struct(F.lit(0).alias("level"), F.col("lang").alias("of_lang"), F.col("source").alias("of_source")),
-            F.struct(F.lit(1).alias("level"), F.col("lang").alias("of_lang"), F.lit(None).cast("string").alias("of_source")),
-            F.struct(F.lit(2).alias("level"), F.lit(None).cast("string").alias("of_lang"), F.lit(None).cast("string").alias("of_source")),
-        )).alias("group")
-    )
-    merged = levels.groupBy("group", "ratio", "bucket").agg(F.sum("n").alias("n"))
-    group = Window.partitionBy("group", "ratio")
-    value = F.when(F.col("bucket") > 0, F.lit(SMALLEST) * F.pow(F.lit(GROWTH), F.col("bucket"))).otherwise(0.0)
-    at = lambda share: F.min(F.when(F.col("below") >= share * F.col("total"), F.col("value")))
-    width = F.element_at(F.create_map(*(F.lit(x) for item in RATIOS.items() for x in item)), F.col("ratio"))
-    limits = (
-        merged.withColumn("below", F.sum("n").over(group.orderBy("bucket"))).withColumn("total", F.sum("n").over(group))
-        .withColumn("value", value).groupBy("group", "ratio").agg(at(0.25).alias("low"), at(0.5).alias("mid"), F.first("total").alias("total"))
-        .withColumn("limit", F.col("mid") + F.greatest(spread * (F.col("mid") - F.col("low")), width))
-        .groupBy("group").agg(F.map_from_entries(F.collect_list(F.struct("ratio", "limit"))).alias("limits"), F.max("total").alias("total"))
-    )
-    limits = materialize(limits.select("group.*", "limits", "total", F.lit(1).alias("every")))
-    own = limits.where("level = 0").select(F.col("of_lang").alias("lang"), F.col("of_source").alias("source"), "limits", "total", "every")
-    by_lang = limits.where("level = 1").select(F.col("of_lang").alias("lang"), F.col("limits").alias("lang_limits"), F.col("total").alias("lang_total"))
-    overall = limits.where("level = 2").select("every", F.col("limits").alias("all_limits"))
-    chosen = F.when(F.col("total") >= LEAST_GROUP, F.col("limits")).when(F.col("lang_total") >= LEAST_GROUP, F.col("lang_limits")).otherwise(F.col("all_limits"))
-    return join_on(own, by_lang, ["lang"]).join(overall, "every").select("lang", "source", chosen.alias("limits"))
+    by_lang = lean_on(quartiles(sketches, "lang"), quartiles(sketches), ["ratio"])
+    groups = lean_on(quartiles(sketches, "lang", "source"), by_lang, ["lang", "ratio"])
+    measured = lambda distance: F.when(distance > 0, distance).otherwise(NO_SPREAD)
+    beyond = lambda distance: spread * F.greatest(measured(distance), NO_SPREAD * F.col("q2"))
+    low, high = F.col("q1") - beyond(F.col("q2") - F.col("q1")), F.col("q3") + beyond(F.col("q3") - F.col("q2"))
+    limits = F.map_from_entries(F.collect_list(F.struct("ratio", F.struct(low.alias("low"), high.alias("high")))))
+    return groups.groupBy("lang", "source").agg(limits.alias("limits"))
 
 
 def measure_documents(docs: DataFrame, *keep: str | Column) -> DataFrame:
@@ -167,7 +172,7 @@ def judge_documents(measured: DataFrame, limits: DataFrame) -> DataFrame:
     Null languages and sources are groups of their own.  A document without words
     has no ratios and fails the base rules.
     """
-    within = reduce(and_, (F.coalesce(F.col(name) <= F.col("limits__")[name], F.lit(True)) for name in RATIOS))
+    within = reduce(and_, (F.coalesce(F.col(name).between(F.col("limits__")[name]["low"], F.col("limits__")[name]["high"]), F.lit(True)) for name in RATIOS))
     failed = base_failed(F.col("n_words"), F.col("n_repeat_words"))
     limits = counted_side(limits.withColumnRenamed("limits", "limits__"), BROADCAST_GROUPS)
     judged = join_on(with_ratios(measured), limits, ["lang", "source"], "left")
