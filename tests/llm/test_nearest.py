@@ -88,3 +88,17 @@ def test_few_vectors(spark):
     assert nearest.nearest_vectors(df([(1, [1.0, 2.0])]), F.lit(True)).collect() == []
     found = nearest.nearest_vectors(df([(1, [1.0, 2.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0])]), F.col("vec_id") == 1).collect()
     assert [tuple(r) for r in sorted(found)] == [(1, 1, 3, 2.0), (1, 2, 2, 1.0)]
+
+
+@pytest.mark.parametrize("rows", [200, 1500])
+def test_repeated_rows_are_one_vector(spark, rows):
+    """Thirty copies of the nearest vector take one place; of different vectors with one id, the smallest counts."""
+    draw = np.random.default_rng(8)
+    vectors = [(i, [float(x) for x in v]) for i, v in enumerate(draw.normal(size=(rows, 8)))]
+    vectors[0][1][0] = 1.0  # so that a smaller first component makes a vector less near
+    near = [2 * x for x in vectors[0][1]]
+    table = [*vectors, *[(9_000, near)] * 30, (9_001, near), (9_001, [-abs(near[0]) - 1, *near[1:]])]
+    found = nearest.nearest_vectors(spark.createDataFrame(table, "vec_id long, vector array<double>"), F.col("vec_id") == 0).collect()
+    assert sorted(r["rank"] for r in found) == list(range(1, 21))
+    assert len({r["vec_id"] for r in found}) == 20
+    assert next(r["vec_id"] for r in found if r["rank"] == 1) == 9_000

@@ -220,13 +220,15 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, wanted: int = 20, reca
 
     ``vectors`` has ``vec_id`` and ``vector`` (an array of numbers); ``is_query`` selects the
     queries among them.  Null and zero vectors and those with null or non-finite components
-    take no part; the others are compared with those that have as many components.  The
+    take no part; the others are compared with those that have as many components.  Rows with
+    one ``vec_id`` are one vector, the smallest if they differ.  The
     tables index every vector; ``recall`` is fitted on a sample of bounded size.  Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller
     ``vec_id``, and a query never finds itself.
     """
     vectors = vectors.select("vec_id", F.col("vector").cast("array<double>").alias("vector"), is_query.alias("is_query"))
     vectors = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("vector")))
+    vectors = materialize(vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"), F.bool_or("is_query").alias("is_query")))
     length, size = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)), F.size("vector")
     kinds = vectors.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("rows"), F.max(length).alias("longest")).collect()
     many = [k for k in kinds if k["rows"] > FEW_VECTORS]
