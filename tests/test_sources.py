@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillroll.plans.listings import clean_listings
 from tillroll.sources.catalog import create_table_as, replace_table, sql_query
 from tillroll.sources.csv import csv_scan, csv_scan_latin1, csv_sink, typed_scan
-from tillroll.sources.files import file_manifest, validated_copy
+from tillroll.sources.files import copy_files, file_manifest, validated_copy
+from tillroll.sources.raw_files import arrow_address
 from tillroll.sources.verify import verify_copy
 
 
@@ -130,3 +131,55 @@ def test_validated_copy_refuses_an_existing_target(spark, folder):
     with pytest.raises(Exception):
         validated_copy(spark, source, names, target).collect()
     assert os.path.exists(os.path.join(target, "keep.txt"))
+
+
+def test_copy_goes_on_where_it_stopped(spark, folder):
+    """Finished files stay as they are; missing, shorter and outdated ones are copied, byte by byte."""
+    source, target = os.path.join(folder, "src"), os.path.join(folder, "dst")
+    os.makedirs(source)
+    names = [f"part {i}%20.csv.gz" for i in range(5)]  # the text below is made up and not compressed
+    for i, name in enumerate(names):
+        with open(os.path.join(source, name), "wb") as handle:
+            handle.write(b"id\n" + bytes([i]) * 1000)
+    files = spark.createDataFrame([(n,) for n in names], "file_name string")
+    assert {r.file_name: r.copied for r in copy_files(files, source, target).collect()} == dict.fromkeys(names, True)
+
+    os.remove(os.path.join(target, names[0]))
+    with open(os.path.join(target, names[1]), "wb") as handle:
+        handle.write(b"id")
+    os.utime(os.path.join(target, names[2]), (0, 0))
+    again = {r.file_name: r.copied for r in copy_files(files, source, target).collect()}
+    assert again == dict(zip(names, [True, True, True, False, False]))
+    for name in names:
+        with open(os.path.join(source, name), "rb") as left, open(os.path.join(target, name), "rb") as right:
+            assert left.read() == right.read()
+    assert sorted(os.listdir(folder)) == ["dst", "src"]
+
+
+def test_stopped_validated_copy_is_finished_by_the_next(spark, folder, monkeypatch):
+    source, target = os.path.join(folder, "src"), os.path.join(folder, "dst")
+    names = _write_parts(spark, source)
+    with monkeypatch.context() as patch:
+        patch.setattr("tillroll.sources.files.text_scan", lambda *_, **__: 1 / 0)  # stops the job after the files are copied
+        with pytest.raises(ZeroDivisionError):
+            validated_copy(spark, source, names, target)
+    assert not os.path.exists(target)
+    [staged] = [n for n in os.listdir(folder) if n.startswith("dst.staged")]
+    before = {n: os.stat(os.path.join(folder, staged, n)).st_ino for n in names}
+    report = validated_copy(spark, source, spark.createDataFrame([(n,) for n in names], "file_name string"), target).collect()
+    assert sum(r.copied_rows for r in report) == 40
+    assert {n: os.stat(os.path.join(target, n)).st_ino for n in names} == before
+    assert sorted(os.listdir(folder)) == ["dst", "src"]
+
+
+def test_manifest_of_odd_names(spark, folder):
+    os.makedirs(os.path.join(folder, "inner"))
+    rows = file_manifest(spark, folder, [None, "", "inner", "gone"]).collect()
+    assert [(r.exists, r.size_bytes, r.modified_at) for r in rows] == [(False, None, None)] * 4
+    assert not any(r.exists for r in file_manifest(spark, folder + "/no-such-folder", ["a.csv"]).collect())
+    assert file_manifest(spark, folder, []).collect() == []
+
+
+def test_remote_addresses():
+    assert arrow_address("s3a://bucket/a b/c%20.csv") == "s3://bucket/a%20b/c%2520.csv"
+    assert arrow_address("hdfs://host:8020/data/x.csv") == "hdfs://host:8020/data/x.csv"
