@@ -9,7 +9,7 @@ import pytest
 import zstandard
 
 from tillroll.llm import queries, warc
-from tillroll.session import scratch_dir
+from tillroll.session import local_path, scratch_dir
 from tillroll.sources.tables import read_table
 from tests.conftest import table_dir
 
@@ -41,7 +41,11 @@ def test_payloads_and_odd_pages(spark):
     rows = [(1, "http://a/ b\r\nX: y", long, "d"), (2, None, long, "d"), (2, None, long, "d"), (None, "u", long, "d"), (4, "u", None, "d"), (5, "", "", "d"), (5, "", "", "d")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string")
     folder = scratch_dir(spark, "archives")
-    records = warc.read_archives(warc.write_archives(pages, folder)).collect()
+    archives = warc.write_archives(pages, folder)
+    for archive in archives.collect():
+        with open(local_path(archive["archive"]), "rb") as file:
+            assert file.read(4) == warc.DICTIONARY_FRAME
+    records = warc.read_archives(archives).collect()
     assert sorted((tuple(r[i] for i in (0, 4, 5, 2, 3)) for r in records), key=str) == expected(pages.collect())
     for r in records:
         if r["record_type"] == "response":

@@ -21,13 +21,13 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.joins import counted_side, join_on
 from tillroll.session import materialize
+from tillroll.sources.raw_files import full_path, open_to_read, open_to_write, storage_of
 
 DICTIONARY_FRAME = (0x184D2A5D).to_bytes(4, "little")
 #: Bytes of the first records of an archive from which its dictionary is built, and the size of it.
@@ -142,16 +142,17 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
     pages = pages.select("page_id", "url", F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload"))
     pages = pages.withColumn("digest", F.unhex(F.sha1("payload")))
     planned = join_on(pages, counted_side(find_revisits(pages)), ["page_id", "digest"], "left")
+    folder = full_path(pages.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (record_bytes(*row.values(), date) for batch in batches for row in _rows(batch))
         first = next(rows, None)
         if first is None:
             return
-        system, root = fs.FileSystem.from_uri(folder)
+        system, root = storage_of(folder)
         system.create_dir(root, recursive=True)
         name = f"pages-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.zst"
-        with system.open_output_stream(f"{root}/{name}") as out:
+        with open_to_write(system, f"{root}/{name}") as out:
             count = write_archive(out, (r for some in ((first,), rows) for r in some))
         yield pa.record_batch({"archive": pa.array([f"{folder}/{name}"]), "n_records": pa.array([count])})
 
@@ -174,8 +175,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch.column("archive").to_pylist():
-                system, path = fs.FileSystem.from_uri(archive)
-                with system.open_input_stream(path) as stream:
+                with open_to_read(*storage_of(archive)) as stream:
                     held, size = [], 0
                     for header, block in read_archive(stream):
                         held.append(describe(header, block))
