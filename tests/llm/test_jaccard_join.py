@@ -93,6 +93,29 @@ def test_similar_sets_share_a_segment():
                     assert set(keys[owners == 0]) & set(keys[owners == 1])
 
 
+def test_sketch_distance_bounds_the_difference():
+    """Sketches of any two lengths differ in no more bits than their sets in elements, and far sets stay apart."""
+    draw = np.random.default_rng(8)
+    for size, other in [(1, 1), (5, 6), (33, 40), (60, 70), (1000, 1100), (1000, 3000)]:
+        for shared in (0, size // 2, size):
+            pool = np.unique(draw.integers(1, 2**63, size + other, dtype=np.uint64))
+            a, b = np.sort(pool[:size]), np.sort(pool[size - shared : size - shared + other])
+            left, right = jaccard_join.bit_sketches(np.r_[a, b], np.array([0, len(a), len(a) + len(b)]))
+            one, others = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)[None, :]
+            distance, difference = jaccard_join.sketch_distances(one, others)[0], len(np.setxor1d(a, b))
+            assert distance <= difference
+            if size >= 1000 and not shared:
+                assert distance > jaccard_join.Similarity(1, 80).most_different(size + other)
+
+
+def test_sketches_split_clusters():
+    """Sets near the limit of similarity stay together; others that came into their cluster leave it."""
+    texts = [" ".join(f"{g}-{i if i % 25 else (i, copy)}" for i in range(200)) for g in range(20) for copy in range(3)]
+    hashes, first = jaccard_join.shingle_sets(pa.array(texts), 1)
+    component = jaccard_join.link_sketches(np.diff(first), jaccard_join.bit_sketches(hashes, first), jaccard_join.Similarity(1, 80))
+    assert component.tolist() == [i - i % 3 for i in range(60)]
+
+
 def test_left_out_segments_lose_no_meeting(spark):
     """Sets connected by equal segments stay connected; near copies add few pairs each."""
     draw = random.Random(5)

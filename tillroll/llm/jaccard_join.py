@@ -13,7 +13,9 @@ have too few others for one of those to be equal for certain.  Which shingles co
 common is learned from a sample; it affects the work, never the result.
 
 Sets that share a segment are candidates, and candidates of candidates form clusters.
-Inside a cluster every link is decided on the sets themselves.
+Inside a cluster, bit sketches of whole sets are compared first: sets whose Hamming distance
+exceeds what similar sets may differ in are no longer candidates, which splits clusters
+and spares their texts a second reading.  What remains is decided on the sets themselves.
 """
 
 from __future__ import annotations
@@ -26,7 +28,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.joins import counted_side
@@ -36,8 +37,9 @@ from tillroll.session import materialize, scratch_dir
 
 #: Bytes of text hashed at a time.
 SLICE_BYTES = 2 << 20
-#: Sets compared in one task; larger clusters are cut into blocks, and all pairs of blocks are compared.
-BLOCK_SETS = 20_000
+#: Sets of a block, and the elements that they hold together.  A task compares two blocks; larger
+#: clusters are cut into several, and all pairs of blocks are compared.
+BLOCK_SETS, BLOCK_ELEMENTS = 20_000, 4_000_000
 #: Documents sampled to learn common shingles, and how many of them must hold one.
 SAMPLE_DOCUMENTS, COMMON_FROM = 50_000, 3
 
@@ -49,7 +51,7 @@ class Similarity:
     words: int = 5
     percent: int = 80
 
-    def most_different(self, total: int) -> int:
+    def most_different(self, total: int | np.ndarray) -> int | np.ndarray:
         """The most elements in which two similar sets of ``total`` elements together differ."""
         return (100 - self.percent) * total // (100 + self.percent)
 
@@ -153,6 +155,60 @@ def unshared_segments(hashes: np.ndarray, first: np.ndarray, segments: np.ndarra
     return sent
 
 
+def bit_sketches(hashes: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """A parity sketch of each set, of two to four bits per element.
+
+    Each element flips one bit.  The number of bits is a power of two, 64 at least; a sketch
+    of half as many is the exclusive or of its halves.
+    """
+    sizes = np.diff(first)
+    bits = 2 ** np.ceil(np.log2(np.maximum(2 * sizes, 64))).astype(np.int64)
+    begin = np.r_[0, np.cumsum(bits)]
+    flipped = (scramble(hashes ^ np.uint64(0x5A5A5A5A)) & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(flipped + np.repeat(begin[:-1], sizes), minlength=int(begin[-1])) & 1
+    packed = np.packbits(odd.astype(np.uint8), bitorder="little")
+    return [packed[a:b].tobytes() for a, b in zip(begin[:-1] // 8, begin[1:] // 8)]
+
+
+def sketch_distances(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Hamming distances of a sketch to others of one length, all folded to the shorter length."""
+    while one.shape[-1] > others.shape[-1]:
+        one = one[: one.shape[-1] // 2] ^ one[one.shape[-1] // 2 :]
+    while others.shape[-1] > one.shape[-1]:
+        others = others[:, : others.shape[-1] // 2] ^ others[:, others.shape[-1] // 2 :]
+    return np.bitwise_count(others ^ one).sum(axis=1, dtype=np.int64)
+
+
+def link_sketches(sizes: np.ndarray, sketches: list[bytes], similarity: Similarity) -> np.ndarray:
+    """For each set, the smallest position among the sets reachable by sketches that similar sets may have."""
+    lengths, kind = np.unique([len(s) for s in sketches], return_inverse=True)
+    tables = [np.frombuffer(b"".join(s for s, k in zip(sketches, kind) if k == i), np.uint64).reshape(-1, n // 8) for i, n in enumerate(lengths)]
+    row = np.zeros(len(sizes), np.int64)
+    for i in range(len(lengths)):
+        row[kind == i] = np.arange((kind == i).sum())
+    component = np.full(len(sizes), -1)
+    open_sets = np.argsort(sizes, kind="stable")
+    for start in range(len(sizes)):
+        if component[start] >= 0:
+            continue
+        component[start], queue = start, [start]
+        open_sets = open_sets[component[open_sets] < 0]
+        while queue and len(open_sets):
+            own = queue.pop()
+            least, most = -(-sizes[own] * similarity.percent // 100), sizes[own] * 100 // similarity.percent
+            near = open_sets[slice(*np.searchsorted(sizes[open_sets], [least, most + 1]))]
+            reached = []
+            for i in np.unique(kind[near]):
+                some = near[kind[near] == i]
+                apart = sketch_distances(tables[kind[own]][row[own]], tables[i][row[some]])
+                reached += some[apart <= similarity.most_different(sizes[own] + sizes[some])].tolist()
+            if reached:
+                component[reached] = start
+                queue += reached
+                open_sets = open_sets[component[open_sets] < 0]
+    return component
+
+
 def link_sets(hashes: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
     """For each set, the smallest position among the sets reachable by links.
 
@@ -240,30 +296,58 @@ def number_rows(docs: DataFrame) -> DataFrame:
 
 
 def measure_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """``row_key``, ``doc_id``, the number of shingles and the key of each document's set (null if it has none)."""
+    """``row_key``, ``doc_id``, the number of shingles, key and bit ``sketch`` of each document's set (no key if it has none)."""
 
-    @F.arrow_udf(T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("key", T.LongType())]))
+    @F.arrow_udf("n_shingles long, key long, sketch binary")
     def measured(texts: pa.Array) -> pa.Array:
-        sizes, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        sizes, keys, sketches = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
         for _, some in text_slices(texts, SLICE_BYTES):
             hashes, first = shingle_sets(some, similarity.words)
             sizes.append(np.diff(first))
             keys.append(set_keys(hashes, first))
+            sketches += bit_sketches(hashes, first)
         sizes, keys = np.concatenate(sizes), np.concatenate(keys)
-        return pa.StructArray.from_arrays([pa.array(sizes), pa.array(keys, mask=sizes == 0)], ["n_shingles", "key"])
+        columns = [pa.array(sizes), pa.array(keys, mask=sizes == 0), pa.array(sketches, pa.binary())]
+        return pa.StructArray.from_arrays(columns, ["n_shingles", "key", "sketch"])
 
     return docs.select("row_key", "doc_id", measured("text").alias("set")).select("row_key", "doc_id", "set.*")
 
 
+def cluster_members(measured: DataFrame, clusters: DataFrame, block_sets: int, block_elements: int) -> DataFrame:
+    """One row of each set in a cluster: ``row_key``, ``node``, ``component``, and its ``block`` among ``blocks``."""
+    everyone = clusters.union(clusters.select(F.col("component").alias("node"), "component")).distinct()
+    chosen = measured.where("key is not null").groupBy(F.col("key").alias("node")).agg(F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n"))
+    members = everyone.join(chosen, "node")
+    needed = F.greatest(F.count(F.lit(1)) / block_sets, F.sum("n") / block_elements)
+    sized = members.groupBy("component").agg(F.ceil(needed).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")
+    return counted_side(members.join(sized, "component").select("row_key", "node", "component", "blocks", block))
+
+
+def pairs_of_blocks(members: DataFrame) -> DataFrame:
+    """Each member once for every pair of blocks of its cluster that it takes part in, grouped by pair."""
+    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    paired = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    return paired.drop("blocks", "block", "other").groupBy("component", "low", "high")
+
+
+def similar_sketches(measured: DataFrame, clusters: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
+    """Edges between the sets of each cluster that close bit sketches connect: ``a``, ``b``."""
+
+    def link(group: pa.Table) -> pa.Table:
+        nodes, chosen = np.unique(group.column("node").to_numpy(), return_index=True)
+        group = group.take(pa.array(chosen))
+        component = link_sketches(group.column("n_shingles").to_numpy(), group.column("sketch").to_pylist(), similarity)
+        linked = component != np.arange(len(nodes))
+        return pa.table({"a": nodes[linked], "b": nodes[component[linked]]})
+
+    members = cluster_members(measured, clusters, block_sets, 16 * BLOCK_ELEMENTS)  # a sketch has at most 4 bits an element, not 64
+    sketches = measured.select("row_key", "n_shingles", "sketch").join(members, "row_key").drop("row_key")
+    return pairs_of_blocks(sketches).applyInArrow(link, "a long, b long")
+
+
 def linked_sets(docs: DataFrame, measured: DataFrame, clusters: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
     """Edges between the sets of each cluster that links connect: ``a``, ``b``."""
-    everyone = clusters.union(clusters.select(F.col("component").alias("node"), "component")).distinct()
-    sized = everyone.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block_sets).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    chosen = measured.where("key is not null").groupBy(F.col("key").alias("node")).agg(F.min("row_key").alias("row_key"))
-    wanted = counted_side(
-        everyone.join(sized, "component").join(chosen, "node").select("row_key", "node", "component", "blocks", block.alias("block"))
-    )
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -273,13 +357,6 @@ def linked_sets(docs: DataFrame, measured: DataFrame, clusters: DataFrame, simil
                 rest = {n: batch.column(n).slice(at, len(some)) for n in ("node", "component", "blocks", "block")}
                 yield pa.record_batch({**rest, "elements": pa.array(sets, pa.binary())})
 
-    texts = docs.select("row_key", "text").join(wanted, "row_key").select("text", "node", "component", "blocks", "block")
-    sets = texts.mapInArrow(read_sets, "node long, component long, blocks int, block int, elements binary")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    paired = sets.withColumn("other", other).select(
-        "node", "elements", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    )
-
     def link(group: pa.Table) -> pa.Table:
         nodes, chosen = np.unique(group.column("node").to_numpy(), return_index=True)
         sets = [np.frombuffer(group.column("elements")[int(i)].as_py(), np.uint64) for i in chosen]
@@ -288,7 +365,10 @@ def linked_sets(docs: DataFrame, measured: DataFrame, clusters: DataFrame, simil
         linked = component != np.arange(len(nodes))
         return pa.table({"a": nodes[linked], "b": nodes[component[linked]]})
 
-    return paired.groupBy("component", "low", "high").applyInArrow(link, "a long, b long")
+    members = cluster_members(measured, clusters, block_sets, BLOCK_ELEMENTS)
+    texts = docs.select("row_key", "text").join(members, "row_key").select("text", "node", "component", "blocks", "block")
+    sets = texts.mapInArrow(read_sets, "node long, component long, blocks int, block int, elements binary")
+    return pairs_of_blocks(sets).applyInArrow(link, "a long, b long")
 
 
 def group_rows(numbered: DataFrame, similarity: Similarity, block_sets: int = BLOCK_SETS) -> DataFrame:
@@ -299,6 +379,7 @@ def group_rows(numbered: DataFrame, similarity: Similarity, block_sets: int = BL
     docs = numbered.select("row_key", "row.doc_id", "row.text")
     measured = materialize(measure_sets(docs, similarity))
     clusters = connected_components(candidate_pairs(docs, similarity, common_shingles(docs, similarity, measured.count())))
+    clusters = connected_components(similar_sketches(measured, clusters, similarity, block_sets))
     links = connected_components(linked_sets(docs, measured, clusters, similarity, block_sets))
     return materialize(
         measured.join(counted_side(links.toDF("key", "joined")), "key", "left")
