@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +105,22 @@ def test_repeated_rows_are_one_vector(spark, rows):
     assert sorted(r["rank"] for r in found) == list(range(1, 21))
     assert len({r["vec_id"] for r in found}) == 20
     assert next(r["vec_id"] for r in found if r["rank"] == 1) == 9_000
+
+
+def test_memory_of_a_large_bucket_that_all_queries_visit():
+    """Products of 3,000 queries and 20,000 vectors, a third of them copies, are never held together."""
+    draw = np.random.default_rng(9)
+    rows = draw.normal(size=(20_000, 8))
+    rows[::3] = rows[0]
+    vectors = pa.table({"vec_id": np.arange(20_000), "vector": list(rows), "bucket": pa.array(np.zeros(20_000), pa.int32())})
+    queries_ = pa.table({
+        "vec_id": np.arange(3_000), "vector": list(rows[:3_000]), "least": np.full(3_000, -np.inf),
+        "buckets": pa.array([[0]] * 3_000, pa.list_(pa.int32())),
+    })
+    tracemalloc.start()
+    found = nearest.search_part(vectors, queries_, 5).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 400e6
+    assert len(found) == 3_000
+    assert found[0]["ids"] == [i for i in np.lexsort((np.arange(20_000), -np.round(rows @ rows[0], 9))) if i != 0][:5]

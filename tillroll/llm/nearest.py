@@ -16,6 +16,7 @@ they are for queries for which the tables find fewer vectors than wanted.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -31,14 +32,20 @@ from tillroll.session import materialize
 
 #: Vectors that a bucket should hold, on average.
 BUCKET_VECTORS = 200
-#: Vectors of one bucket compared in one task; larger buckets are cut into blocks.
+#: Vectors compared in one task, on average; buckets that are larger on their own are cut into blocks.
 BLOCK_VECTORS = 50_000
 #: Up to so many vectors with equally many components are all compared with each other.
 FEW_VECTORS = 1_000
-#: Vectors whose products with the queries of a task are held at a time, and those queries, if all are compared.
+#: Vectors and queries whose products are held at a time.
 CHUNK_VECTORS, BLOCK_QUERIES = 1_000, 2_000
+#: Pairs of query and vector that a task holds before it drops all but the best of each query.
+HELD_PAIRS = 1_000_000
+#: Queries whose moves to other buckets are put in order at a time.
+MOVED_QUERIES = 200
 #: Rows and queries of the sample on which the number of probes is fitted.
 SAMPLE_ROWS, SAMPLE_QUERIES = 20_000, 100
+#: Tables, each of which can find a vector once.
+TABLES = 4
 #: Slack for rounding in products of matrices; candidates within it are compared exactly.
 SLACK = 1e-9
 
@@ -64,21 +71,33 @@ class Tables:
 
     def keys(self, cells: np.ndarray) -> np.ndarray:
         """One number for each table's bucket; tables lie on the second last axis."""
-        powers = np.int64(1_000_003) ** np.arange(1, cells.shape[-1] + 1, dtype=np.int64)
-        return (cells.astype(np.int64) * powers).sum(-1)
+        return self._short(self._sums(cells))
 
-    def visited(self, vectors: np.ndarray) -> np.ndarray:
-        """Keys of the buckets that each query visits in each table."""
+    def visited(self, vectors: np.ndarray, ordered: bool = False) -> np.ndarray:
+        """Keys of the buckets that each query visits in each table, on request the likeliest first."""
         places = self.places(vectors, queries=True)
         moves = np.array(list(product((-1, 0, 1), repeat=places.shape[-1])))
         within = places - np.floor(places)
         cost = np.stack([within**2, np.zeros_like(within), (1 - within) ** 2], axis=-1)
         total = sum(cost[..., i, moves[:, i] + 1] for i in range(moves.shape[1]))
-        best = np.argsort(total, axis=-1, kind="stable")[..., : self.probes]
-        return self.keys(np.floor(places)[..., None, :] + moves[best])
+        if ordered:
+            best = np.argsort(total, axis=-1, kind="stable")[..., : self.probes]
+        else:
+            best = np.argpartition(total, self.probes - 1, axis=-1)[..., : self.probes]
+        return self._short(self._sums(np.floor(places))[..., None] + self._sums(moves)[best])
 
+    @staticmethod
+    def _sums(cells: np.ndarray) -> np.ndarray:
+        """Sums of intervals with random weights; a move adds the same to the sum of every bucket."""
+        weights = np.random.default_rng(1).integers(2**63, size=cells.shape[-1]) | 1
+        return (cells.astype(np.int64) * weights).sum(-1)
 
-def make_tables(sample: np.ndarray, rows: int, longest: float, wanted: int, recall: float, tables: int = 4, seed: int = 0) -> Tables:
+    @staticmethod
+    def _short(sums: np.ndarray) -> np.ndarray:
+        return (sums.view(np.uint64) >> np.uint64(33)).astype(np.int32)
+
+
+def make_tables(sample: np.ndarray, rows: int, longest: float, wanted: int, recall: float, tables: int = TABLES, seed: int = 0) -> Tables:
     """Draw the tables for ``rows`` vectors and fit the probes to a recall on a sample of them."""
     draw = np.random.default_rng(seed)
     n_directions = int(np.clip(round(np.log(max(rows, 1) / BUCKET_VECTORS) / np.log(3)), 1, min(7, sample.shape[1])))
@@ -89,7 +108,7 @@ def make_tables(sample: np.ndarray, rows: int, longest: float, wanted: int, reca
     scores = queries @ sample.T
     np.fill_diagonal(scores, -np.inf)
     nearest = np.argsort(-scores, axis=1)[:, : min(wanted, len(sample) - 1)]
-    own, visited = made.keys(np.floor(made.places(sample, queries=False))), made.visited(queries)
+    own, visited = made.keys(np.floor(made.places(sample, queries=False))), made.visited(queries, ordered=True)
     order = np.stack([
         np.where((hit := visited[q][:, None, :] == own[nearest[q]].T[:, :, None]).any(-1), hit.argmax(-1), made.probes).min(0)
         for q in range(len(queries))
@@ -99,40 +118,57 @@ def make_tables(sample: np.ndarray, rows: int, longest: float, wanted: int, reca
 
 
 def search_part(vectors: pa.Table, queries: pa.Table, wanted: int) -> pa.Table:
-    """The best ``wanted`` vectors for each query among the buckets of one part."""
+    """The best ``wanted`` vectors for each query among the buckets of one part.
+
+    Vectors whose product with a query is below its ``least`` are left out.
+    """
     schema = pa.schema([("query_id", pa.int64()), ("ids", pa.list_(pa.int64())), ("scores", pa.list_(pa.float64()))])
     if not len(vectors) or not len(queries):
         return schema.empty_table()
-    ids, rows = vectors.column("vec_id").to_numpy(), _matrix(vectors.column("vector"))
-    asked, probes = queries.column("vec_id").to_numpy(), _matrix(queries.column("vector"))
-    order = np.argsort(vectors.column("bucket").to_numpy(), kind="stable")
-    buckets, starts = np.unique(vectors.column("bucket").to_numpy()[order], return_index=True)
+    ids, rows, bucket = vectors.column("vec_id").to_numpy(), _matrix(vectors.column("vector")), vectors.column("bucket").to_numpy()
+    order = np.argsort(bucket, kind="stable")
+    ids, rows = ids[order], rows[order]
+    buckets, starts = np.unique(bucket[order], return_index=True)
+    bounds = np.r_[starts, len(ids)]
+    blocks = (queries.slice(at, BLOCK_QUERIES) for at in range(0, len(queries), BLOCK_QUERIES))
+    return pa.concat_tables([schema.empty_table(), *(_search_block(ids, rows, buckets, bounds, block, wanted, schema) for block in blocks)])
+
+
+def _search_block(ids: np.ndarray, rows: np.ndarray, buckets: np.ndarray, bounds: np.ndarray, queries: pa.Table, wanted: int, schema: pa.Schema) -> pa.Table:
+    """:func:`search_part` for a few queries; the vectors of ``buckets[i]`` begin at ``bounds[i]``."""
+    asked, probes, least = queries.column("vec_id").to_numpy(), _matrix(queries.column("vector")), queries.column("least").to_numpy().copy()
     lists = queries.column("buckets").combine_chunks()
-    visits, visitor = lists.flatten().to_numpy(), np.repeat(np.arange(len(asked)), np.diff(lists.offsets.to_numpy()))
+    visits, visitor = lists.flatten().to_numpy(), np.repeat(np.arange(len(asked)), lists.value_lengths().to_numpy())
     by_bucket = np.argsort(visits, kind="stable")
     low, high = (np.searchsorted(visits[by_bucket], buckets, side=side) for side in ("left", "right"))
-    best = np.full((len(asked), wanted + 1), -np.inf)  # one more, as a query finds itself
-    found = []
-    for i, (start, stop) in enumerate(zip(starts, np.r_[starts[1:], len(ids)])):
-        who, members = visitor[by_bucket[low[i] : high[i]]], order[start:stop]
-        if not len(who):
-            continue
-        scores = probes[who] @ rows[members].T
-        q, v = np.nonzero(scores >= best[who, 0][:, None] - SLACK)
-        found.append((who[q], members[v], scores[q, v]))
-        best[who] = np.partition(np.hstack([best[who], scores]), -wanted - 1, axis=1)[:, -wanted - 1 :]
-        best[who, 0] = best[who].min(axis=1)
-    if not found:
-        return schema.empty_table()
-    q, v, rough = map(np.concatenate, zip(*found))
-    near = (rough >= best.min(axis=1)[q] - SLACK) & (asked[q] != ids[v])
-    q, v = q[near], v[near]
-    scores = np.einsum("ij,ij->i", probes[q], rows[v])
-    order = np.lexsort((ids[v], -scores, q))
-    q, v, scores = q[order], v[order], scores[order]
-    first = np.searchsorted(q, np.arange(len(asked) + 1))
-    top = np.arange(len(q)) - first[q] < wanted
-    q, v, scores = q[top], v[top], scores[top]
+
+    def best(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        """The best pairs of each query, sorted, with exact scores."""
+        q, v = map(np.concatenate, zip(*found))
+        other = asked[q] != ids[v]
+        q, v = q[other], v[other]
+        scores = np.concatenate([np.zeros(0), *(
+            np.einsum("ij,ij->i", probes[q[i : i + 100_000]], rows[v[i : i + 100_000]]) for i in range(0, len(q), 100_000)
+        )])
+        order = np.lexsort((ids[v], -scores, q))
+        q, v, scores = q[order], v[order], scores[order]
+        place = np.arange(len(q)) - np.searchsorted(q, np.arange(len(asked)))[q]
+        last = place == wanted - 1
+        least[q[last]] = np.maximum(least[q[last]], scores[last])
+        return q[place < wanted], v[place < wanted], scores[place < wanted]
+
+    found, held = [(np.zeros(0, int), np.zeros(0, int))], 0
+    for i in np.flatnonzero(high > low):
+        who = visitor[by_bucket[low[i] : high[i]]]
+        for start in range(bounds[i], bounds[i + 1], CHUNK_VECTORS):
+            scores = probes[who] @ rows[start : min(start + CHUNK_VECTORS, bounds[i + 1])].T
+            q, v = np.nonzero(scores >= least[who][:, None] - SLACK)
+            found.append((who[q], v + start))
+            held += len(q)
+            if held > HELD_PAIRS:
+                found = [best(found)[:2]]
+                held = len(found[0][0])
+    q, v, scores = best(found)
     present, first = np.unique(q, return_index=True)
     offsets = pa.array(np.r_[first, len(q)], pa.int32())
     return pa.table([pa.array(asked[present]), pa.ListArray.from_arrays(offsets, pa.array(ids[v])), pa.ListArray.from_arrays(offsets, pa.array(scores))], schema)
@@ -140,10 +176,9 @@ def search_part(vectors: pa.Table, queries: pa.Table, wanted: int) -> pa.Table:
 
 def compare_part(vectors: pa.Table, queries: pa.Table, wanted: int) -> pa.Table:
     """The best ``wanted`` vectors for each query among all vectors of one part."""
-    chunks = np.arange(-(-len(vectors) // CHUNK_VECTORS))
-    vectors = vectors.append_column("bucket", pa.array(np.arange(len(vectors)) // CHUNK_VECTORS, pa.int64()))
-    queries = queries.append_column("buckets", pa.array([chunks] * len(queries), pa.list_(pa.int64())))
-    return search_part(vectors, queries, wanted)
+    vectors = vectors.append_column("bucket", pa.array(np.zeros(len(vectors), np.int32)))
+    queries = queries.append_column("buckets", pa.array([[0]] * len(queries), pa.list_(pa.int32())))
+    return search_part(vectors, queries.append_column("least", pa.array(np.full(len(queries), -np.inf))), wanted)
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -159,30 +194,45 @@ def usable(vector: Column) -> Column:
 
 def search_tables(vectors: DataFrame, rows: int, longest: float, wanted: int, recall: float, seed: int) -> DataFrame:
     """What the tables find for each query, in parts, among ``rows`` vectors with equally many components."""
-    sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(seed))).select("vector").limit(SAMPLE_ROWS).toArrow()
-    tables = make_tables(_matrix(sample.column("vector")), rows, longest, wanted, recall, seed=seed)
+    sample = _matrix(vectors.orderBy(F.xxhash64("vec_id", F.lit(seed))).select("vector").limit(SAMPLE_ROWS).toArrow().column("vector"))
+    tables = make_tables(sample, rows, longest, wanted, recall, seed=seed)
+    few = sample[: rows // 10]  # what is farther than the nearest of these is not among the nearest of all
 
-    @F.arrow_udf(T.ArrayType(T.LongType()))
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def own_buckets(vector: pa.Array) -> pa.Array:
-        return pa.array(list(tables.keys(np.floor(tables.places(_matrix(vector), queries=False)))), pa.list_(pa.int64()))
-
-    @F.arrow_udf(T.ArrayType(T.ArrayType(T.LongType())))
-    def visited_buckets(vector: pa.Array) -> pa.Array:
-        return pa.array([list(q) for q in tables.visited(_matrix(vector))], pa.list_(pa.list_(pa.int64())))
+        return pa.array(list(tables.keys(np.floor(tables.places(_matrix(vector), queries=False)))), pa.list_(pa.int32()))
 
     indexed = vectors.select("vec_id", "vector", F.posexplode(own_buckets("vector")).alias("table", "bucket"))
     fullest = indexed.groupBy("table", "bucket").count().agg(F.max("count")).first()[0]
-    blocks, spread = -(-fullest // BLOCK_VECTORS), -(-shuffle_parts(vectors) // len(tables.offsets))
-    part = F.struct("table", F.pmod(F.xxhash64("bucket"), F.lit(spread)).alias("group"), "block").alias("part")
-    indexed = indexed.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).select(part, "vec_id", "vector", "bucket")
-    asked = (
-        vectors.where("is_query").select("vec_id", "vector", F.posexplode(visited_buckets("vector")).alias("table", "all"))
-        .withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))))
-        .withColumn("buckets", F.filter("all", lambda b: F.pmod(F.xxhash64(b), F.lit(spread)) == F.col("group")))
-        .where(F.size("buckets") > 0)
-        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-        .select(F.struct("table", "group", "block").alias("part"), "vec_id", "vector", "buckets")
-    )
+    blocks, spread = -(-fullest // BLOCK_VECTORS), max(-(-shuffle_parts(vectors) // TABLES), -(-rows // BLOCK_VECTORS))
+
+    def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each query, table and group of buckets, with those that the query visits."""
+        for batch in (b.slice(at, MOVED_QUERIES) for b in batches for at in range(0, len(b), MOVED_QUERIES)):
+            asked = _matrix(batch.column("vector"))
+            least = np.full(len(asked), -np.inf)
+            if len(few) > wanted:  # one more, as the query may be in the sample
+                least = np.partition(asked @ few.T, -wanted - 1, axis=1)[:, -wanted - 1]
+            for table, keys in enumerate(tables.visited(asked).swapaxes(0, 1)):
+                group = keys % spread + np.arange(len(asked))[:, None] * spread
+                sizes = np.bincount(group.ravel(), minlength=len(asked) * spread)
+                filled = np.flatnonzero(sizes)
+                buckets = keys.ravel()[np.argsort(group.ravel(), kind="stable")]
+                query = filled // spread
+                yield pa.record_batch({
+                    "table": pa.array(np.full(len(filled), table), pa.int32()), "group": pa.array(filled % spread, pa.int32()),
+                    "vec_id": batch.column("vec_id").take(pa.array(query)), "vector": batch.column("vector").take(pa.array(query)),
+                    "least": pa.array(least[query]),
+                    "buckets": pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes[filled])], pa.int32()), pa.array(buckets, pa.int32())),
+                })
+
+    part = F.struct("table", "group", "block").alias("part")
+    indexed = indexed.withColumns({"group": F.pmod("bucket", F.lit(spread)), "block": F.pmod(F.xxhash64("vec_id"), F.lit(blocks))})
+    queries = vectors.where("is_query").select("vec_id", "vector")
+    kind = queries.schema["vector"].dataType.simpleString()
+    asked = queries.mapInArrow(visits, f"table int, group int, vec_id long, vector {kind}, least double, buckets array<int>")
+    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    indexed, asked = indexed.select(part, "vec_id", "vector", "bucket"), asked.select(part, "vec_id", "vector", "least", "buckets")
     return indexed.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(lambda left, right: search_part(left, right, wanted), FOUND)
 
 
@@ -199,8 +249,8 @@ def compare_all(vectors: DataFrame, asked: DataFrame, wanted: int, blocks: int =
 def best_found(found: DataFrame, wanted: int) -> DataFrame:
     """Merge what parts found: ``query_id`` and ``best``, sorted."""
     pairs = F.arrays_zip(F.transform("scores", lambda s: -s).alias("s"), F.col("ids").alias("id"))
-    ranked = F.array_distinct(F.flatten(F.collect_list(pairs)))
-    return found.groupBy("query_id").agg(F.slice(F.sort_array(ranked), 1, wanted).alias("best"))
+    ranked = F.slice(F.sort_array(F.flatten(F.collect_list(pairs))), 1, TABLES * wanted)
+    return found.groupBy("query_id").agg(F.slice(F.array_distinct(ranked), 1, wanted).alias("best"))
 
 
 def search_many(vectors: DataFrame, rows: int, longest: float, wanted: int, recall: float, seed: int) -> DataFrame:
@@ -226,10 +276,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, wanted: int = 20, reca
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller
     ``vec_id``, and a query never finds itself.
     """
-    vectors = vectors.select("vec_id", F.col("vector").cast("array<double>").alias("vector"), is_query.alias("is_query"))
+    short = vectors.schema["vector"].dataType == T.ArrayType(T.FloatType(), vectors.schema["vector"].dataType.containsNull)
+    kind = "array<float>" if short else "array<double>"  # products are taken in double precision
+    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast(kind).alias("vector"), is_query.alias("is_query"))
     vectors = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("vector")))
     vectors = materialize(vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"), F.bool_or("is_query").alias("is_query")))
-    length, size = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)), F.size("vector")
+    length, size = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))), F.size("vector")
     kinds = vectors.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("rows"), F.max(length).alias("longest")).collect()
     many = [k for k in kinds if k["rows"] > FEW_VECTORS]
     searched = [search_many(vectors.where(size == k["size"]), k["rows"], k["longest"], wanted, recall, seed) for k in many]
