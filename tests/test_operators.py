@@ -80,6 +80,23 @@ def test_group_max_rows_keeps_ties_and_skips_null_values(spark):
     assert sorted(r.row_id for r in subqueries.group_max_rows(df).collect()) == [1, 2]
 
 
+def test_group_max_rows_drops_small_rows_before_the_join(spark, monkeypatch):
+    """Groups that share a hash bucket keep all their largest rows, and small rows are dropped without a shuffle."""
+    monkeypatch.setattr(subqueries, "BUCKETS", 2)
+    rows = [(f"c{i % 7}", float(i // 7 + i % 7 * 10)) for i in range(70)] + [("c6", 69.0), ("c0", None), (None, 99.0), ("n", float("nan")), ("n", 1.0)]
+    df = spark.createDataFrame(rows, "customer_id string, sales double")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = subqueries.group_max_rows(df)
+        found = sorted((r.customer_id, str(r.sales)) for r in got.collect())
+        assert "BroadcastHashJoin" in got._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == sorted([(f"c{i}", str(9.0 + i * 10)) for i in range(7)] + [("c6", "69.0"), ("n", "nan")])
+
+
+
 def test_above_average(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (6.0,), (None,)], "sales double")
     assert [r.sales for r in subqueries.above_average_rows(df).collect()] == [6.0]
