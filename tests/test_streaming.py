@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import shutil
 
+from pyspark.sql import Row
 from pyspark.sql import types as T
 
 from tillroll.plans.transactions import store_revenue_from
 from tillroll.sources.csv import csv_sink
 from tillroll.streaming.ingest import read_ingested, start_ingest
-from tillroll.streaming.store_revenue import CORRECTION_SCHEMA, add_corrections, start_store_revenue, store_totals
+from tillroll.streaming.store_revenue import CORRECTION_SCHEMA, OrderSurvivors, add_corrections, start_store_revenue, store_totals
 
 RECORDS = T.StructType(
     [T.StructField("order_id", T.StringType()), T.StructField("city", T.StringType()), T.StructField("price", T.DoubleType())]
@@ -72,3 +73,31 @@ def test_replayed_batch_counts_once(spark, tmp_path):
         for _ in range(2):
             add_corrections(spark.createDataFrame(rows, CORRECTION_SCHEMA), batch_id, output)
     assert [tuple(r) for r in store_totals(spark, output).collect()] == [("S2", 16.75, 2), ("S3", 0.01, 1)]
+
+
+def test_orders_of_a_group_share_one_read_and_one_write_of_state():
+    calls, state = [], [None]
+
+    class Value:
+        def get(self):
+            calls.append("get")
+            return state[0]
+
+        def update(self, value):
+            calls.append("update")
+            state[0] = value
+
+    class Handle:
+        def getValueState(self, name, schema):
+            return Value()
+
+    processor = OrderSurvivors()
+    processor.init(Handle())
+    # Made-up records of 1,000 orders and one without an ID.
+    row = lambda order, price: Row(order_id=order, price=price, city="Alpha", store_id="STORE_1")
+    first = list(processor.handleInputRows((0,), iter([row(f"o{i}", 1.0) for i in range(1000)] + [row(None, 2.0)]), None))
+    assert len(first) == 1001 and calls == ["get", "update"]
+    later = [tuple(r) for r in processor.handleInputRows((0,), iter([row("o5", 3.0), row("o6", 0.5), row(None, 2.0)]), None)]
+    assert later == [("STORE_1", -1.0, -1), ("STORE_1", 3.0, 1)]
+    assert list(processor.handleInputRows((0,), iter([row("o5", 3.0)]), None)) == []
+    assert calls == ["get", "update"] * 2 + ["get"]

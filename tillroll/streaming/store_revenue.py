@@ -5,12 +5,14 @@ prices last, then the smallest raw city) and sums surviving prices per store.
 Streaming, a later copy of an order can replace the survivor chosen earlier,
 so the job works with corrections:
 
-1. Records are grouped by order ID and fed to a stateful processor
-   (``transformWithState``).  The state of an order is its current
-   survivor.  When a batch brings a better record, the processor emits a
-   retraction of the old survivor's store and price and an addition for the
-   new one; a record that does not win emits nothing.  Rows are folded one at
-   a time, so an order with very many copies never has to fit in memory.
+1. Records are grouped by a hash of their order ID and fed to a stateful
+   processor (``transformWithState``).  The state of a group are the current
+   survivors of its orders, read and written at once, as each call on the
+   state costs more than thousands of orders do.  When a batch brings a better
+   record, the processor retracts the price of the old survivor from its store
+   and adds the new one; a record that does not win changes nothing.  Rows are
+   folded one at a time, so an order with very many copies never has to fit in
+   memory.
 2. ``foreachBatch`` adds the corrections to the totals of the batch before and
    writes the new totals (one row per store) to ``totals/<batch>``, replacing
    that folder if the batch is replayed after a failure.  Replays therefore
@@ -25,6 +27,7 @@ incrementally.
 
 from __future__ import annotations
 
+import json
 import math
 import sys
 from collections.abc import Iterator
@@ -38,10 +41,12 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from tillroll.functions.hashing import hash_bucket
 
 STORES = 10
+#: Groups of orders that share a state; a checkpoint holds for one number of them.
+ORDER_GROUPS = 4096
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 CORRECTION_SCHEMA = "store_id string, price double, orders bigint"
-SURVIVOR_SCHEMA = "has_price boolean, price double, city string, store_id string"
+SURVIVORS_SCHEMA = "orders string"
 TOTALS_SCHEMA = "store_id string, revenue decimal(38,6), orders bigint"
 REPORT_SCHEMA = "store_id string, total_revenue double, order_count bigint"
 
@@ -66,21 +71,32 @@ def _amount(record: tuple) -> float:
     return record[1] if record[0] and math.isfinite(record[1]) else 0.0
 
 
-class OrderSurvivor(StatefulProcessor):
-    """Keeps each order's surviving record and emits store corrections when it changes."""
+class OrderSurvivors(StatefulProcessor):
+    """Keeps the surviving record of each order of a group and emits store corrections when some change."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.survivor = handle.getValueState("survivor", SURVIVOR_SCHEMA)
+        self.survivors = handle.getValueState("survivors", SURVIVORS_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        best = min(((row.price is not None, row.price, row.city, row.store_id) for row in rows), key=_preference)
-        held = self.survivor.get()  # each call on the state is a round trip to the JVM
-        if held is not None and _preference(tuple(held)) <= _preference(best):
-            return
-        self.survivor.update(best)
-        if held is not None:
-            yield Row(store_id=held[3], price=-_amount(held), orders=-1)
-        yield Row(store_id=best[3], price=_amount(best), orders=1)
+        best: dict[str | None, tuple] = {}
+        for row in rows:
+            record = (row.price is not None, row.price, row.city, row.store_id)
+            if row.order_id not in best or _preference(record) < _preference(best[row.order_id]):
+                best[row.order_id] = record
+        state = self.survivors.get()
+        held = {order: record for order, *record in json.loads(state[0])} if state is not None else {}
+        changes = []
+        for order, record in best.items():
+            old = held.get(order)
+            if old is not None and _preference(old) <= _preference(record):
+                continue
+            held[order] = record
+            if old is not None:
+                changes.append(Row(store_id=old[3], price=-_amount(old), orders=-1))
+            changes.append(Row(store_id=record[3], price=_amount(record), orders=1))
+        if changes:
+            self.survivors.update((json.dumps([(order, *record) for order, record in held.items()]),))
+        yield from changes
 
     def close(self) -> None:
         pass
@@ -88,9 +104,10 @@ class OrderSurvivor(StatefulProcessor):
 
 def store_corrections(records: DataFrame, stores: int = STORES) -> DataFrame:
     """Per-order survivor changes of a stream of transaction records, as store corrections."""
-    keyed = records.select("order_id", "price", "city", hash_bucket("city", stores, "STORE_").alias("store_id"))
-    return keyed.groupBy("order_id").transformWithState(
-        OrderSurvivor(), outputStructType=CORRECTION_SCHEMA, outputMode="Append", timeMode="None"
+    group = F.pmod(F.xxhash64("order_id"), F.lit(ORDER_GROUPS)).alias("order_group")
+    keyed = records.select(group, "order_id", "price", "city", hash_bucket("city", stores, "STORE_").alias("store_id"))
+    return keyed.groupBy("order_group").transformWithState(
+        OrderSurvivors(), outputStructType=CORRECTION_SCHEMA, outputMode="Append", timeMode="None"
     )
 
 
