@@ -144,6 +144,21 @@ def test_left_out_segments_lose_no_meeting(spark):
     assert pairs < 10 * len(texts)  # each copy differs in about ten segments
 
 
+def test_pairs_of_copies_do_not_grow_with_partitions(spark):
+    """Near copies add few pairs each, although every partition sees some of their segments."""
+    draw = random.Random(11)
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(draw.choice(words) if draw.random() < 0.01 else w for w in words) for _ in range(400)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(40)
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        pairs = jaccard_join.candidate_pairs(docs, jaccard_join.Similarity(5, 80), np.zeros(0, np.uint64)).count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert pairs < 8 * len(texts)
+
+
 def test_odd_rows_and_survivors(spark):
     """Of repeated rows, null ids and copies, one row with the smallest id stays; names may clash."""
     rows = [(1, "a b c d e f", "k"), (1, "a b c d e f", "k"), (5, "A b c d e f", "k"), (None, "a b c d e f", "k"), (7, None, "k"), (8, "", "k"), (9, " ", "k")]

@@ -12,6 +12,9 @@ holds nothing else.  So segments of common shingles alone are compared only for
 have too few others for one of those to be equal for certain.  Which shingles count as
 common is learned from a sample; it affects the work, never the result.
 
+Near copies have most segments in common.  Each would connect the same sets again, so segments
+are sent under a name that most copies share, and each set is connected with its name once.
+
 Sets that share a segment are candidates, and candidates of candidates form clusters.
 Inside a cluster, bit sketches of whole sets are compared first: sets whose Hamming distance
 exceeds what similar sets may differ in are no longer candidates, which splits clusters
@@ -155,6 +158,18 @@ def unshared_segments(hashes: np.ndarray, first: np.ndarray, segments: np.ndarra
     return sent
 
 
+def shared_names(hashes: np.ndarray, first: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """A name of each set that most of its near copies have too: its smallest hash.
+
+    If that is a ``common`` shingle, which other documents hold as well, the next hash is part of the name.
+    """
+    if not len(hashes):
+        return np.zeros(len(first) - 1, np.int64)
+    smallest = hashes[np.minimum(first[:-1], len(hashes) - 1)]
+    following = hashes[np.minimum(first[:-1] + 1, np.maximum(first[1:], 1) - 1)]
+    return scramble(scramble(smallest) ^ np.where(np.isin(smallest, common), following, np.uint64(0))).view(np.int64)
+
+
 def bit_sketches(hashes: np.ndarray, first: np.ndarray) -> list[bytes]:
     """A parity sketch of each set, of two to four bits per element.
 
@@ -266,7 +281,7 @@ def common_shingles(docs: DataFrame, similarity: Similarity, rows: int) -> np.nd
 
 
 def candidate_pairs(docs: DataFrame, similarity: Similarity, common: np.ndarray) -> DataFrame:
-    """Pairs of set keys ``a`` and ``b`` that connect all sets with equal sketch segments."""
+    """Pairs ``a`` and ``b`` of set keys and names that connect all sets with equal sketch segments."""
     parts = shuffle_parts(docs)
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,8 +291,11 @@ def candidate_pairs(docs: DataFrame, similarity: Similarity, common: np.ndarray)
                 keys = set_keys(hashes, first)
                 segments, owners = segment_keys(hashes, first, similarity, common)
                 sent = unshared_segments(hashes, first, segments, owners)
-                segments, owners = segments[sent], owners[sent]
-                yield scatter(parts, 0, segments, keys[owners], np.zeros(len(owners), np.int64))
+                names, sets = shared_names(hashes, first, common), np.unique(owners)
+                meeting = names[sets].view(np.uint64)  # sent twice, so a set and its name always meet
+                segments = np.r_[segments[sent], meeting, meeting]
+                of = np.r_[names[owners[sent]], names[sets], keys[sets]]
+                yield scatter(parts, 0, segments, of, np.zeros(len(of), np.int64))
 
     def report(owners, _, first_owners, __) -> pa.RecordBatch:
         other = owners != first_owners
@@ -314,12 +332,13 @@ def measure_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def cluster_members(measured: DataFrame, clusters: DataFrame, block_sets: int, block_elements: int) -> DataFrame:
-    """One row of each set in a cluster: ``row_key``, ``node``, ``component``, and its ``block`` among ``blocks``."""
+    """One row of each set in a cluster with others: ``row_key``, ``node``, ``component``, and its ``block`` among ``blocks``."""
     everyone = clusters.union(clusters.select(F.col("component").alias("node"), "component")).distinct()
     chosen = measured.where("key is not null").groupBy(F.col("key").alias("node")).agg(F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n"))
     members = everyone.join(chosen, "node")
     needed = F.greatest(F.count(F.lit(1)) / block_sets, F.sum("n") / block_elements)
-    sized = members.groupBy("component").agg(F.ceil(needed).cast("int").alias("blocks"))
+    sized = members.groupBy("component").agg(F.ceil(needed).cast("int").alias("blocks"), F.count(F.lit(1)).alias("sets"))
+    sized = sized.where("sets > 1").drop("sets")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")
     return counted_side(members.join(sized, "component").select("row_key", "node", "component", "blocks", block))
 
