@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from tillroll.functions.text import capitalize_words
 from tillroll.operators.cleaning import dedup_rows
 from tillroll.plans.sql_snippets import capitalize_words as sql_capitalize
 from tillroll.plans.sql_snippets import iso_date, month_day_year
-from tillroll.session import scratch_dir
+from tillroll.session import materialize, scratch_dir
 from tillroll.sources.catalog import replace_table
 from tillroll.sources.tables import read_table
 
@@ -49,6 +52,9 @@ UNION ALL
 SELECT DISTINCT * FROM ({_sales_sql('shop_transactions', 'product_category', 'sale_amount', 'shop_transactions')})
 """
 
+#: IDs that every executor can hold (some 100 MB as a hash table).
+BROADCAST_IDS = 2_000_000
+
 #: The tables that order lines are split into: name, key, and the attributes that should follow from it.
 KEYED_TABLES = (
     ("customers", "customer_id", ("customer_name", "segment", "country", "city", "state", "region")),
@@ -57,6 +63,16 @@ KEYED_TABLES = (
 )
 
 
+def _lines_in_conflict(lines: DataFrame, tidy: dict[str, Column], key: str, names: tuple[str, ...]) -> DataFrame:
+    """Whole lines of the IDs with an attribute whose smallest and largest values differ; only these need counts."""
+    bounds = [bound(name).alias(f"{bound.__name__}_{name}") for name in names for bound in (F.min, F.max)]
+    differ = reduce(or_, (F.col(f"min_{name}") < F.col(f"max_{name}") for name in names))
+    found = lines.withColumns(tidy).groupBy(F.col(key).alias("suspect")).agg(*bounds).where(differ).select("suspect")
+    found = materialize(found)
+    found = F.broadcast(found) if found.count() <= BROADCAST_IDS else found
+    return lines.join(found, F.col(key).eqNullSafe(F.col("suspect")), "left_semi")
+
+
 def table_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """IDs of customers, orders and products whose attributes disagree between order lines.
 
@@ -66,12 +82,13 @@ def table_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     region = strip_white_space("region")
     tidy: dict[str, Column] = {name: F.date_format(parse_mixed_dates(name, trim=False), "yyyy-MM-dd") for name in ("order_date", "ship_date")}
     tidy["region"] = F.concat(F.upper(F.substring(region, 1, 1)), F.lower(F.substring(region, 2, 2**31 - 1)))
-    lines = dedup_rows(read_table(spark, base_dir, "order_lines")).withColumns(tidy)
-    values = F.explode(F.array(*(
-        F.struct(F.lit(table).alias("table_name"), F.col(key).alias("id"), F.lit(name).alias("attribute"), F.col(name).cast("string").alias("value"))
-        for table, key, names in KEYED_TABLES for name in names
-    )))
-    counts = lines.select(values.alias("v")).select("v.*").where("value is not null").groupBy("table_name", "id", "attribute", "value")
+    lines = read_table(spark, base_dir, "order_lines")
+    parts = []
+    for table, key, names in KEYED_TABLES:
+        values = F.explode(F.array(*(F.struct(F.lit(name).alias("attribute"), F.col(name).cast("string").alias("value")) for name in names)))
+        suspects = dedup_rows(_lines_in_conflict(lines, tidy, key, names)).withColumns(tidy)
+        parts.append(suspects.select(F.lit(table).alias("table_name"), F.col(key).alias("id"), values.alias("v")).select("table_name", "id", "v.*"))
+    counts = reduce(DataFrame.union, parts).where("value is not null").groupBy("table_name", "id", "attribute", "value")
     counts = counts.agg(F.count(F.lit(1)).alias("lines"))
     usual = F.min(F.struct(-F.col("lines"), F.col("value")))
     conflicts = counts.groupBy("table_name", "id", "attribute").agg(F.count(F.lit(1)).alias("distinct_values"), usual["value"].alias("usual_value"))
