@@ -90,3 +90,10 @@ def test_pieces_wait_for_one_group_only():
     assert (len(written), len(rest)) == (0, 50)
     written, rest, _ = packing._packed([rest, held], 100, next_id, last=False, waited=len(rest))
     assert (len(written), len(rest)) == (50, 50)
+
+
+def test_packing_takes_the_pieces_over():
+    """The caller's list is emptied, so that a task does not hold its pieces twice."""
+    held = [pa.table({"length": pa.array([60, 40])}), pa.table({"length": pa.array([100])})]
+    written, rest, _ = packing._packed(held, 100, 0, last=True)
+    assert (held, len(written), len(rest)) == ([], 3, 0)

@@ -26,6 +26,8 @@ from tillroll.llm.words import text_slices
 GROUP_TOKENS = 4_000_000
 #: Bytes of text encoded at a time.
 SLICE_BYTES = 2 << 20
+#: Pieces handed to Spark at a time.
+BATCH_PIECES = 512
 
 
 class Stock:
@@ -91,8 +93,10 @@ def _packed(held: list[pa.Table], capacity: int, next_id: int, last: bool, waite
     """Pack all held pieces: those in written sequences, those kept for later, and the next sequence id.
 
     Sequences with one of the first ``waited`` pieces are written, however full they are.
+    Empties ``held``, so that no piece is in memory twice while they are packed.
     """
     pieces = pa.concat_tables(held).combine_chunks()
+    held.clear()
     lengths = pieces["length"].to_numpy()
     sequences = pack_lengths(lengths, capacity)
     full = [s for s in sequences if last or min(s) < waited or capacity - lengths[s].sum() <= capacity // 100]
@@ -153,12 +157,15 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
                     written, rest, next_id = _packed(held, capacity, next_id, last=False, waited=waited)
                     held, tokens, waited = [rest], 0, len(rest)  # the next group is a full one, too
                     yield from as_batches(written)
+                    del written, rest
+                    pa.default_memory_pool().release_unused()
         if held:
             yield from as_batches(_packed(held, capacity, next_id, last=True)[0])
+        pa.default_memory_pool().release_unused()  # the worker process stays for other tasks
 
     def as_batches(table: pa.Table) -> Iterator[pa.RecordBatch]:
         at = table.schema.get_field_index("token_ids")
-        for batch in table.to_batches(max_chunksize=4096):
+        for batch in table.to_batches(max_chunksize=BATCH_PIECES):
             yield batch.set_column(at, "token_ids", batch.column(at).cast(pa.binary()))
 
     return docs.select("doc_id", "text").mapInArrow(pack, schema)

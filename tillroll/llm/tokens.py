@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ MOST_PIECES = 1_000_000
 #: Bytes of text whose pieces are looked up at a time.
 SLICE_BYTES = 2 << 20
 #: Pieces encoded in one call.
-LEARN_PIECES = 10_000
+LEARN_PIECES = 2_000
 
 #: Characters of a chunk, and of the overlap between two chunks, of a huge text.
 CHUNK_CHARS = 32_768
@@ -94,27 +95,34 @@ class PieceTokenizer:
         cuts = np.flatnonzero(opens)
         return data, cuts[:-1], cuts[1:], np.searchsorted(cuts, offsets)
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         """Append the ids of new pieces to the cache."""
-        ids, counts = [self.ids], [self.counts]
-        for at in range(0, len(pieces), LEARN_PIECES):
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[at : at + LEARN_PIECES], add_special_tokens=False)]
+        ids, counts, raw = [self.ids], [self.counts], data.tobytes()
+        for at in range(0, len(starts), LEARN_PIECES):
+            some = slice(at, at + LEARN_PIECES)
+            pieces = [raw[a:b].decode() for a, b in zip(starts[some].tolist(), ends[some].tolist())]
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
             counts.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
-            ids.append(np.fromiter((i for piece in encoded for i in piece), np.uint32, int(counts[-1].sum())))
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32, int(counts[-1].sum())))
         self.ids, self.counts = np.concatenate(ids), np.concatenate(counts)
         self.firsts = np.cumsum(self.counts) - self.counts
 
     def _lookup(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The cache position of each piece."""
-        hashes, example, piece = np.unique(hash_ranges(data, starts, ends), return_index=True, return_inverse=True)
+        hashes = hash_ranges(data, starts, ends)
+        example = np.argsort(hashes)
+        hashes = hashes[example]
+        first = np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)]
+        piece = np.empty(len(hashes), dtype=np.int64)
+        piece[example] = np.cumsum(first) - 1
+        hashes, example = hashes[first], example[first]
         if len(self.known) + len(hashes) > MOST_PIECES:
             self.forget()
         at = np.searchsorted(self.known, hashes)
         new = np.r_[self.known, np.uint64(0)][at] != hashes
         new |= at == len(self.known)
-        raw, example = data.tobytes(), example[new]
         size = len(self.counts)
-        self._learn([raw[a:b].decode() for a, b in zip(starts[example].tolist(), ends[example].tolist())])
+        self._learn(data, starts[example[new]], ends[example[new]])
         self.known = np.insert(self.known, at[new], hashes[new])
         self.positions = np.insert(self.positions, at[new], np.arange(size, len(self.counts)))
         return self.positions[np.searchsorted(self.known, hashes)][piece]
