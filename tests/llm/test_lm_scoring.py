@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm import lm_scoring
+from tillroll.llm import lm_scoring, words
 from tillroll.llm.queries import tokenizer_file
 from tillroll.sources.tables import read_table
 from tests.conftest import table_dir
@@ -70,3 +71,12 @@ def test_held_out_good_documents_score_lower(spark):
     good, bad = ([r["difference"] for r in rows if r["quality"] == q] for q in (1, 0))
     assert len(good) > 50 and len(bad) > 10
     assert sum(b > g for b in bad for g in good) > 0.9 * len(good) * len(bad)
+
+
+@pytest.mark.parametrize("values", [[], [5], [3, 0, 3, 7, 0], [2**62, 1, 2**62, 0], [2**60 + 1, 2**60, 2**60 + 1]])
+def test_distinct_values_are_numbered(values):
+    """Small values are sorted together with their places, large ones are not."""
+    values = np.array(values, dtype=np.int64)
+    distinct, number = words.number_distinct(values)
+    assert distinct.tolist() == sorted(set(values.tolist()))
+    assert distinct[number].tolist() == values.tolist()

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.sightings import shuffle_parts
 from tillroll.llm.tokens import piece_tokenizer
-from tillroll.llm.words import scramble, text_slices
+from tillroll.llm.words import number_distinct, scramble, text_slices
 from tillroll.session import materialize
 
 #: Tokens of a block; only a longer document makes a larger one.
@@ -53,22 +53,22 @@ def find_ngrams(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.n
 
     Every document closes with ``end``, which is also what its first token follows.
     """
-    pairs = np.r_[end, ids[:-1]] * (end + 1) + ids
-    keys, at = np.unique(np.r_[pairs, (end + 1) ** 2 + ids], return_inverse=True)
-    return keys, at[: len(ids)], at[len(ids) :]
+    pairs, pair = number_distinct(np.r_[end, ids[:-1]] * (end + 1) + ids)
+    seen = np.bincount(ids, minlength=end + 1) > 0
+    single = (np.cumsum(seen) + len(pairs) - 1)[ids]
+    return np.r_[pairs, (end + 1) ** 2 + np.flatnonzero(seen)], pair, single
 
 
 def deal(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts keys by the part they belong to, and where each part begins."""
-    part = (scramble(keys.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    return order, np.searchsorted(part[order], np.arange(parts + 1))
+    part = (scramble(keys.astype(np.uint64)) % np.uint64(parts)).astype(np.uint16 if parts < 2**16 else np.int64)
+    return np.argsort(part, kind="stable"), np.r_[0, np.cumsum(np.bincount(part, minlength=parts))]
 
 
 def count_within(at: np.ndarray, doc: np.ndarray, total: int) -> np.ndarray:
     """For each token, how often its n-gram occurs in its document."""
-    _, where, times = np.unique(doc * total + at, return_inverse=True, return_counts=True)
-    return times[where]
+    _, where = number_distinct(doc * total + at)
+    return np.bincount(where)[where]
 
 
 def token_losses(pair: np.ndarray, context: np.ndarray, single: np.ndarray, size: np.ndarray, vocabulary: int) -> np.ndarray:

@@ -137,6 +137,31 @@ def covered(starts: np.ndarray, width: int, total: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
+def sort_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Integers from 0 in ascending order, and where each was; equal ones keep their order.
+
+    Value and place are sorted as one number if both fit in it, which is many times
+    faster than sorting places by their values.
+    """
+    bits = np.uint64(len(values).bit_length())
+    if len(values) and int(values.max()).bit_length() + int(bits) > 64:
+        order = np.argsort(values, kind="stable")
+        return values[order], order
+    both = values.astype(np.uint64) << bits
+    both |= np.arange(len(values), dtype=np.uint64)
+    both.sort()
+    return (both >> bits).astype(values.dtype), (both & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+
+
+def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different integers (from 0) in ascending order, and the position of each value among them."""
+    values, order = sort_places(values)
+    new = np.r_[True, values[1:] != values[:-1]][: len(values)]
+    number = np.empty(len(values), dtype=np.int64)
+    number[order] = np.cumsum(new) - 1
+    return values[new], number
+
+
 def text_slices(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, pa.Array]]:
     """Cut a text array into runs of whole texts of about ``most_bytes`` at most, with their positions."""
     _, offsets = utf8_buffers(texts)
