@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tillroll.llm import packing, queries
+from tillroll.llm.tokens import piece_tokenizer
 from tillroll.sources.tables import read_table
 from tests.conftest import table_dir
 
@@ -97,3 +98,15 @@ def test_packing_takes_the_pieces_over():
     held = [pa.table({"length": pa.array([60, 40])}), pa.table({"length": pa.array([100])})]
     written, rest, _ = packing._packed(held, 100, 0, last=True)
     assert (held, len(written), len(rest)) == ([], 3, 0)
+
+
+def test_token_ids_are_held_once(monkeypatch):
+    """While sequences are handed on, Arrow holds the ids of a few pieces, not those of the whole group again."""
+    monkeypatch.setattr(packing, "BATCH_PIECES", 4)
+    encoder = piece_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    docs = pa.record_batch({"doc_id": pa.array(range(100)), "text": pa.array(["word " * 4095] * 100)})
+    before, lengths = pa.total_allocated_bytes(), []
+    for batch in packing.pack_batches(iter([docs]), encoder, capacity=4096, end_id=1):
+        lengths += [len(ids) for ids in batch.column("token_ids").to_pylist()]
+        assert pa.total_allocated_bytes() - before < 100 * 4096 * 4 // 4
+    assert lengths == [4096 * 4] * 100

@@ -56,3 +56,17 @@ def test_table_counts(spark, folder):
     for row in queries.document_tokens(spark, table_dir(folder)).collect():
         n = len(own.encode(texts[row["doc_id"]], add_special_tokens=False))
         assert row[1:] == (len(texts[row["doc_id"]].encode()), n, n > 1024)
+
+
+def test_full_cache_keeps_the_latest_pieces(monkeypatch):
+    """Common words are not encoded again whenever the cache is full, and ids stay right."""
+    monkeypatch.setattr(tokens, "MOST_PIECES", 50)
+    own = tokens.PieceTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    learned, learn = [], own._learn
+    monkeypatch.setattr(own, "_learn", lambda data, starts, ends: (learned.extend(data[a:b].tobytes() for a, b in zip(starts, ends)), learn(data, starts, ends)))
+    for at in range(0, 400, 20):
+        text = "common words " + " ".join(f"rare{'x' * (i % 7)}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(at, at + 20))
+        ids, _ = own.encode(pa.array([text]))
+        assert ids.tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(own.known) <= 50
+    assert learned.count(b"common") == 1

@@ -6,7 +6,8 @@ unpacked pieces that fill its place and the gap most tightly.
 
 Each partition is packed on its own, in groups of bounded size.  Pieces of a group's
 sequences with a notable gap are not written but packed again with the next group, once.
-So a task holds at most two groups, whatever the lengths.
+So a task holds at most two groups, whatever the lengths.  Token ids stay in the arrays
+that the tokenizer gave; only those of the pieces that are handed on or carried over are copied.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tillroll.llm.tokens import piece_tokenizer
+from tillroll.llm.tokens import PieceTokenizer, piece_tokenizer
 from tillroll.llm.words import text_slices
 
 #: Tokens that a task holds before it packs and writes them (4 bytes each).
 GROUP_TOKENS = 4_000_000
 #: Bytes of text encoded at a time.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 #: Pieces handed to Spark at a time.
 BATCH_PIECES = 512
 
@@ -110,6 +111,67 @@ def _packed(held: list[pa.Table], capacity: int, next_id: int, last: bool, waite
     return written, rest, next_id + len(full)
 
 
+def _ids_of(pieces: pa.Table | pa.RecordBatch, ids: list[np.ndarray]) -> list[np.ndarray]:
+    """The token ids of each piece; ``ids_at`` is the place of its first one in all arrays of ``ids`` together."""
+    firsts = np.r_[0, np.cumsum([len(part) for part in ids])]
+    at, lengths = (pieces.column(name).to_numpy() for name in ("ids_at", "length"))
+    part = np.searchsorted(firsts, at, side="right") - 1
+    begin = at - firsts[part]
+    return [ids[p][a:b] for p, a, b in zip(part.tolist(), begin.tolist(), (begin + lengths).tolist())]
+
+
+def _cut(batch: pa.RecordBatch, encoder: PieceTokenizer, capacity: int, end_id: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Pieces of some documents at a time, and the ids of these pieces one after another."""
+    for at, some in text_slices(batch.column("text"), SLICE_BYTES):
+        ids, first = encoder.encode(some)
+        ids = np.insert(ids, first[1:], end_id).astype("<u4", copy=False)
+        sizes = np.diff(first) + 1
+        n_pieces = -(-sizes // capacity)
+        doc = np.repeat(np.arange(len(sizes)), n_pieces)
+        piece = np.arange(len(doc)) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces)
+        start = piece * capacity
+        length = np.minimum(capacity, sizes[doc] - start)
+        yield pa.table({
+            "doc_id": batch.column("doc_id").slice(at, len(some)).take(pa.array(doc)),
+            "piece": pa.array(piece, pa.int32()), "start": pa.array(start), "length": pa.array(length),
+            "ids_at": pa.array(np.cumsum(length) - length),
+        }), ids
+
+
+def _moved(pieces: pa.Table, ids_at: np.ndarray) -> pa.Table:
+    return pieces.set_column(pieces.schema.get_field_index("ids_at"), "ids_at", pa.array(ids_at))
+
+
+def _with_ids(pieces: pa.Table, ids: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The pieces with their ``token_ids``, a few at a time."""
+    for batch in pieces.to_batches(max_chunksize=BATCH_PIECES):
+        token_ids = pa.array([part.tobytes() for part in _ids_of(batch, ids)], pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("ids_at"), "token_ids", token_ids)
+
+
+def pack_batches(
+    batches: Iterator[pa.RecordBatch], encoder: PieceTokenizer, capacity: int, end_id: int, next_id: int = 0
+) -> Iterator[pa.RecordBatch]:
+    """Pack the documents of one partition; its sequences are numbered from ``next_id``."""
+    held, ids, n_ids, tokens, waited = [], [], 0, 0, 0
+    for batch in batches:
+        for pieces, new_ids in _cut(batch, encoder, capacity, end_id):
+            held.append(_moved(pieces, pieces["ids_at"].to_numpy() + n_ids))
+            ids.append(new_ids)
+            n_ids += len(new_ids)
+            tokens += len(new_ids)
+            if tokens >= GROUP_TOKENS:
+                written, rest, next_id = _packed(held, capacity, next_id, last=False, waited=waited)
+                yield from _with_ids(written, ids)
+                ids = [np.concatenate([np.zeros(0, "<u4"), *_ids_of(rest, ids)])]
+                lengths = rest["length"].to_numpy()
+                held = [_moved(rest, np.cumsum(lengths) - lengths)]
+                n_ids, tokens, waited = len(ids[0]), 0, len(rest)  # the next group is a full one, too
+                del new_ids
+    if held:
+        yield from _with_ids(_packed(held, capacity, next_id, last=True)[0], ids)
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Token ids of all documents, cut into pieces and placed in sequences.
 
@@ -127,45 +189,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
         T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType()),
     ])
 
-    def cut(batch: pa.RecordBatch) -> Iterator[pa.Table]:
-        encoder, texts = piece_tokenizer(tokenizer_path), batch.column("text")
-        for at, some in text_slices(texts, SLICE_BYTES):
-            ids, first = encoder.encode(some)
-            ids = np.insert(ids, first[1:], end_id).astype("<u4")
-            first = first + np.arange(len(first))
-            sizes = np.diff(first)
-            n_pieces = -(-sizes // capacity)
-            doc = np.repeat(np.arange(len(sizes)), n_pieces)
-            piece = np.arange(len(doc)) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces)
-            start = piece * capacity
-            length = np.minimum(capacity, sizes[doc] - start)
-            ends = np.r_[0, np.cumsum(length)] * 4
-            buffers = [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(ids)]
-            yield pa.table({
-                "doc_id": batch.column("doc_id").slice(at, len(some)).take(pa.array(doc)),
-                "piece": pa.array(piece, pa.int32()), "start": pa.array(start), "length": pa.array(length),
-                "token_ids": pa.Array.from_buffers(pa.large_binary(), len(doc), buffers),
-            })
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id, held, tokens, waited = TaskContext.get().partitionId() << 36, [], 0, 0
-        for batch in batches:
-            for pieces in cut(batch):
-                held.append(pieces)
-                tokens += int(np.sum(pieces["length"].to_numpy()))
-                if tokens >= GROUP_TOKENS:
-                    written, rest, next_id = _packed(held, capacity, next_id, last=False, waited=waited)
-                    held, tokens, waited = [rest], 0, len(rest)  # the next group is a full one, too
-                    yield from as_batches(written)
-                    del written, rest
-                    pa.default_memory_pool().release_unused()
-        if held:
-            yield from as_batches(_packed(held, capacity, next_id, last=True)[0])
+        yield from pack_batches(batches, piece_tokenizer(tokenizer_path), capacity, end_id, TaskContext.get().partitionId() << 36)
         pa.default_memory_pool().release_unused()  # the worker process stays for other tasks
 
-    def as_batches(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        at = table.schema.get_field_index("token_ids")
-        for batch in table.to_batches(max_chunksize=BATCH_PIECES):
-            yield batch.set_column(at, "token_ids", batch.column(at).cast(pa.binary()))
-
     return docs.select("doc_id", "text").mapInArrow(pack, schema)

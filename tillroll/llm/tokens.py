@@ -24,10 +24,10 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.words import find_words, hash_ranges, text_slices, utf8_buffers
 
-#: Distinct pieces that a worker remembers before it starts afresh.
-MOST_PIECES = 1_000_000
+#: Distinct pieces that a worker remembers; when there are more, it keeps those that the latest texts hold.
+MOST_PIECES = 750_000
 #: Bytes of text whose pieces are looked up at a time.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 #: Pieces encoded in one call.
 LEARN_PIECES = 2_000
 
@@ -47,6 +47,9 @@ _SOLID = (_BYTES > 32) & (_BYTES != 127) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0
 class PieceTokenizer:
     """Encodes texts piece by piece with a cache of the pieces seen.
 
+    The cache holds the hashes in order, for each of them a position in ``ends``, and all
+    pieces' ids one after another, in the smallest integers that the vocabulary fits in.
+
     Supports files whose split pattern separates letters, digits, marks and white
     space: byte-level ones, where a space belongs to the word after it, and
     lower-casing ones that drop white space.  Pieces are recognised by a 64-bit
@@ -65,15 +68,23 @@ class PieceTokenizer:
         steps = [n["type"] for n in (settings["normalizer"] or {}).get("normalizers", [])]
         if not self.keeps_space and steps != ["NFC", "Replace", "Lowercase"]:
             raise ValueError(f"{path}: pieces are known only for byte-level and lower-casing word splitting")
-        self.forget()
-
-    def forget(self) -> None:
-        """Empty the cache of pieces."""
         self.known = np.zeros(0, dtype=np.uint64)
-        self.positions = np.zeros(0, dtype=np.int64)
-        self.counts = np.zeros(0, dtype=np.int64)
-        self.firsts = np.zeros(0, dtype=np.int64)
-        self.ids = np.zeros(0, dtype=np.uint32)
+        self.positions = np.zeros(0, dtype=np.int32)
+        self.ends = np.zeros(1, dtype=np.int32)  # the first belongs to no piece
+        self.ids = np.zeros(0, dtype=np.min_scalar_type(max(self.tokenizer.get_vocab().values())))
+
+    def forget_others(self, hashes: np.ndarray) -> None:
+        """Drop all pieces from the cache but those with one of the hashes."""
+        kept = np.isin(self.known, hashes)
+        self.ids, counts = self._ids_at(self.positions[kept])
+        self.known, self.positions = self.known[kept], np.arange(1, len(counts) + 1, dtype=np.int32)
+        self.ends = np.r_[0, np.cumsum(counts)].astype(np.int32)
+
+    def _ids_at(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces at some positions one after another, and how many each piece has."""
+        begin = self.ends[at - 1]
+        counts = self.ends[at] - begin
+        return self.ids[np.repeat(begin - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())], counts
 
     def pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Bytes, starts and ends of all pieces, and the number of pieces before each text."""
@@ -97,15 +108,15 @@ class PieceTokenizer:
 
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         """Append the ids of new pieces to the cache."""
-        ids, counts, raw = [self.ids], [self.counts], data.tobytes()
+        ids, counts, raw = [self.ids], [np.zeros(0, np.int64)], data.tobytes()
         for at in range(0, len(starts), LEARN_PIECES):
             some = slice(at, at + LEARN_PIECES)
             pieces = [raw[a:b].decode() for a, b in zip(starts[some].tolist(), ends[some].tolist())]
             encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
             counts.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32, int(counts[-1].sum())))
-        self.ids, self.counts = np.concatenate(ids), np.concatenate(counts)
-        self.firsts = np.cumsum(self.counts) - self.counts
+            ids.append(np.fromiter(chain.from_iterable(encoded), self.ids.dtype, int(counts[-1].sum())))
+        self.ids = np.concatenate(ids)
+        self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum(np.concatenate(counts))].astype(np.int32)
 
     def _lookup(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The cache position of each piece."""
@@ -117,14 +128,14 @@ class PieceTokenizer:
         piece[example] = np.cumsum(first) - 1
         hashes, example = hashes[first], example[first]
         if len(self.known) + len(hashes) > MOST_PIECES:
-            self.forget()
+            self.forget_others(hashes)
         at = np.searchsorted(self.known, hashes)
         new = np.r_[self.known, np.uint64(0)][at] != hashes
         new |= at == len(self.known)
-        size = len(self.counts)
+        size = len(self.ends)
         self._learn(data, starts[example[new]], ends[example[new]])
         self.known = np.insert(self.known, at[new], hashes[new])
-        self.positions = np.insert(self.positions, at[new], np.arange(size, len(self.counts)))
+        self.positions = np.insert(self.positions, at[new], np.arange(size, len(self.ends)))
         return self.positions[np.searchsorted(self.known, hashes)][piece]
 
     def _special(self, texts: pa.Array) -> np.ndarray:
@@ -141,14 +152,13 @@ class PieceTokenizer:
             special = self._special(some)
             data, starts, ends, first = self.pieces(pc.if_else(pa.array(special), "", some) if special.any() else some)
             at = self._lookup(data, starts, ends)
-            sizes = self.counts[at]
-            before = np.r_[0, np.cumsum(sizes)]
-            ids = self.ids[np.repeat(self.firsts[at] - before[:-1], sizes) + np.arange(before[-1])]
+            ids, sizes = self._ids_at(at)
+            before = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
             lengths = np.diff(before[first])
             for i in np.flatnonzero(special)[::-1]:
                 whole = np.array(self.tokenizer.encode(some[i].as_py(), add_special_tokens=False).ids, dtype=np.uint32)
                 ids, lengths[i] = np.insert(ids, before[first[i]], whole), len(whole)
-            parts.append(ids)
+            parts.append(ids.astype(np.uint32))
             counts.append(lengths)
         return np.concatenate([np.zeros(0, np.uint32), *parts]), np.r_[0, np.cumsum(np.concatenate([np.zeros(0, np.int64), *counts]))]
 
