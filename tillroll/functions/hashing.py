combined_sales_history: one exchange finds repeats and sorts

Symptom: Building the sales history shuffled far more than it read, and most of that was read twice.
Evidence: For 2.57 million sales, 615 MB were written to shuffles and 994 MB read. Order lines were shuffled with all 21 columns to drop repeats, then shuffled again by date, and sampling the date ranges read the first shuffle once more.
Fix: Sales are put into date ranges once, with only the columns of the history, the row ID and a hash of the whole line. Repeats lie side by side after the sort that the table needs anyway, so dedup_rows can find them there. Sub-category and quantity spread a large order over several tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1160 -> 859 s, shuffle 6.33 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 2.07 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 738 -> 336 MB; at 6 GB of input CPU 5820 -> 3734 s, shuffle 33.90 -> 15.02 GB, spill 14.69 -> 0.00 GB, read 8.19 -> 12.50 GB, longest task 50 -> 20 s, peak JVM execution memory of a task 885 -> 369 MB; with hot keys, at 1 GB of input CPU 1115 -> 895 s, shuffle 6.29 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 2.07 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 738 -> 336 MB.

@@ -1,7 +1,9 @@
-"""Stable hash buckets."""
+"""Stable hash buckets and hashes of whole rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,11 @@ def hash_bucket(c: str | Column, n: int = 10, prefix: str = "STORE_") -> Column:
     """
     bucket = F.abs(F.hash(col_of(c)).cast("bigint")) % F.lit(n)
     return F.concat(F.lit(prefix), bucket.cast("string"))
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of several columns, in which null is a value of its own.
+
+    ``xxhash64`` alone skips nulls, so the same values in other columns would give the same hash.
+    """
+    return F.xxhash64(*(col_of(c) for c in columns), *(col_of(c).isNull() for c in columns))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,9 +99,17 @@ def parse_price_column(df: DataFrame, column: str = "final_price", target: str |
     return df.withColumn(target or column, parse_currency(column))
 
 
-def dedup_rows(df: DataFrame) -> DataFrame:
-    """Remove exact repeated rows; nulls compare equal."""
-    return df.dropDuplicates()
+def dedup_rows(df: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
+    """Remove exact repeated rows; nulls compare equal.
+
+    For rows that are to be sorted anyway, ``sort_by`` names the first columns of that order.  Repeats are
+    then found by sorting, and Spark needs no second sort and no hash table of the rows.
+    """
+    if not sort_by:
+        return df.dropDuplicates()
+    columns = [col_of(c) for c in [*sort_by, *(c for c in df.columns if c not in sort_by)]]
+    repeat = F.row_number().over(Window.partitionBy(*columns).orderBy(columns[0]))
+    return df.withColumn("_repeat", repeat).where("_repeat = 1").drop("_repeat")
 
 
 def largest_first(c: str) -> tuple[str, bool]:

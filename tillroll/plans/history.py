@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_mixed_dates, strip_white_space
+from tillroll.functions.hashing import row_hash
 from tillroll.functions.text import capitalize_words
 from tillroll.operators.cleaning import dedup_rows
 from tillroll.plans.sql_snippets import capitalize_words as sql_capitalize
@@ -18,11 +19,10 @@ from tillroll.sources.catalog import replace_table
 from tillroll.sources.tables import read_table
 
 
-def _sales_of(rows: DataFrame, source: str, category: str, amount: str) -> DataFrame:
-    tidy = lambda name: capitalize_words(strip_white_space(name)).alias(name)
+def _sales_of(rows: DataFrame, source: str, category: str, amount: str, *line: Column) -> DataFrame:
     return rows.select(
-        F.lit(source).alias("source"), "order_id", parse_mixed_dates("order_date").alias("order_date"), tidy("region"), tidy("city"),
-        F.col(category).alias("product_category"), "sub_category", F.col(amount).alias("sale_amount"), F.col("quantity").cast("long").alias("quantity"), "discount",
+        F.lit(source).alias("source"), "order_id", parse_mixed_dates("order_date").alias("order_date"), "region", "city",
+        F.col(category).alias("product_category"), "sub_category", F.col(amount).alias("sale_amount"), F.col("quantity").cast("long").alias("quantity"), "discount", *line,
     )
 
 
@@ -32,10 +32,17 @@ def combined_sales_history(spark: SparkSession, base_dir: str, root: str | None
     Exact repeats of an order line count once.  A shop order that was sent again with another
     price or hour is one sale, as neither is part of the history.
     """
-    lines = _sales_of(dedup_rows(read_table(spark, base_dir, "order_lines")), "order_lines", "category", "sales")
-    shop = dedup_rows(_sales_of(read_table(spark, base_dir, "shop_transactions"), "shop_transactions", "product_category", "sale_amount"))
+    lines, shop = read_table(spark, base_dir, "order_lines"), read_table(spark, base_dir, "shop_transactions")
+    # The hash stands for the columns that tell order lines apart but are not part of the history.
+    lines = _sales_of(lines, "order_lines", "category", "sales", F.col("row_id"), row_hash(lines.columns).alias("line"))
+    shop = _sales_of(shop, "shop_transactions", "product_category", "sale_amount")
     order = [F.col("order_date").asc_nulls_first(), F.col("order_id").asc_nulls_first()]
-    stored = replace_table(lines.union(shop).orderBy(*order), "sales_history", root=root or scratch_dir(spark, "sales-history"))
+    # One exchange serves to find repeats and to sort; the last two columns let a large order spread over several tasks.
+    ranges = ["order_date", "order_id", "sub_category", "quantity"]
+    sales = lines.unionByName(shop, allowMissingColumns=True).repartitionByRange(*ranges)
+    sales = sales.withColumns({name: capitalize_words(strip_white_space(name)) for name in ("region", "city")})
+    sales = dedup_rows(sales, sort_by=ranges).drop("row_id", "line").orderBy(*order)
+    stored = replace_table(sales, "sales_history", root=root or scratch_dir(spark, "sales-history"))
     return stored.orderBy(*order)
 
 
