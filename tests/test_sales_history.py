@@ -58,3 +58,11 @@ def test_row_hash_counts_nulls(spark):
     first, second, signed, empty = (r[0] for r in rows.coalesce(1).select(row_hash(rows.columns)).collect())
     assert second == signed and len({first, second, empty}) == 3
     assert rows.select(F.xxhash64("a", "b")).distinct().count() < 3
+
+
+def test_a_large_order_is_sorted_by_several_tasks(spark, tmp_path):
+    """The ranges of the last sort can split an order, and the sort needs no exchange of its own."""
+    save_tables(spark, str(tmp_path))
+    plan = history.combined_sales_history(spark, str(tmp_path), root=f"{tmp_path}/stored")._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange " in line]
+    assert len(exchanges) == 1 and "sub_category" in exchanges[0] and "quantity" in exchanges[0]

combined_sales_history: sort a large order in several tasks

Symptom: The last sort of the sales history puts all sales of one order into a single task, which grows with that order.
Evidence: With a fifth of the order lines in one order and partitions of 1 MB, the longest task of that sort took 1.2 s and 84 MB of memory.
Fix: The stored table is put into the same ranges as before it was stored, which can split an order by sub-category and quantity. The sort needs no other exchange.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1160 -> 859 s, shuffle 6.33 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 2.07 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 738 -> 336 MB; at 6 GB of input CPU 5820 -> 3734 s, shuffle 33.90 -> 15.02 GB, spill 14.69 -> 0.00 GB, read 8.19 -> 12.50 GB, longest task 50 -> 20 s, peak JVM execution memory of a task 885 -> 369 MB; with hot keys, at 1 GB of input CPU 1115 -> 895 s, shuffle 6.29 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 2.07 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 738 -> 336 MB.

@@ -37,13 +37,13 @@ def combined_sales_history(spark: SparkSession, base_dir: str, root: str | None
     lines = _sales_of(lines, "order_lines", "category", "sales", F.col("row_id"), row_hash(lines.columns).alias("line"))
     shop = _sales_of(shop, "shop_transactions", "product_category", "sale_amount")
     order = [F.col("order_date").asc_nulls_first(), F.col("order_id").asc_nulls_first()]
-    # One exchange serves to find repeats and to sort; the last two columns let a large order spread over several tasks.
+    # An exchange by these ranges serves to sort, too; the last two columns let a large order spread over several tasks.
     ranges = ["order_date", "order_id", "sub_category", "quantity"]
     sales = lines.unionByName(shop, allowMissingColumns=True).repartitionByRange(*ranges)
     sales = sales.withColumns({name: capitalize_words(strip_white_space(name)) for name in ("region", "city")})
     sales = dedup_rows(sales, sort_by=ranges).drop("row_id", "line").orderBy(*order)
     stored = replace_table(sales, "sales_history", root=root or scratch_dir(spark, "sales-history"))
-    return stored.orderBy(*order)
+    return stored.repartitionByRange(*ranges).orderBy(*order)
 
 
 def _sales_sql(source: str, category: str, amount: str, rows: str) -> str:
